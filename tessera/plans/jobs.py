@@ -49,8 +49,7 @@ def write_run_partition(spark: SparkSession, folder: str) -> DataFrame:
     rows = _t(spark, folder, "readmissions")
     files.write_run_partition(rows.withColumn("run_id", F.col("refresh")), path)
     files.write_run_partition(rows.where(F.col("refresh") == R.REFRESH_2025).withColumn("run_id", F.col("refresh")), path)
-    back = spark.read.parquet(path)
-    return back.select(*rows.columns, "run_id")
+    return files.read_runs(spark, path, rows.schema)
 
 
 def write_csv_extract(spark: SparkSession, folder: str, run_id: str = "extract") -> DataFrame:
@@ -233,7 +232,7 @@ def clean_gene_expression(spark: SparkSession, folder: str, run_id: str = "gene"
     out, _ = clean.clean_table(gene, rules)
     path = zone_path(spark, "interim", "gene_expression")
     files.write_run_partition(out, path, run_id)
-    return spark.read.parquet(path).where(F.col("run_id") == run_id).select(*gene.columns)
+    return files.read_runs(spark, path, out.schema).where(F.col("run_id") == run_id).select(*gene.columns)
 
 
 def _hospital_clean_rules():
@@ -249,7 +248,7 @@ def clean_sources(spark: SparkSession, folder: str, run_id: str = "clean") -> Da
         out, rep = clean.clean_table(df, _hospital_clean_rules())
         path = zone_path(spark, "interim", s)
         files.write_run_partition(out, path, run_id)
-        rows_out = spark.read.parquet(path).where(F.col("run_id") == run_id).count()
+        rows_out = files.read_runs(spark, path, out.schema).where(F.col("run_id") == run_id).count()
         rows.append((s, rep["rows_in"], rows_out, rep["columns_in"], rep["columns_out"], rep["dropped_columns"]))
     report = _frame(spark, rows, "source string, rows_in bigint, rows_out bigint, columns_in int, columns_out int, "
                                  "dropped_columns array<string>")
@@ -265,7 +264,7 @@ def clean_survey_answers(spark: SparkSession, folder: str, run_id: str = "clean"
     out, rep = clean.clean_table(df, rules)
     path = zone_path(spark, "interim", "survey_answers_lagged")
     files.write_run_partition(out, path, run_id)
-    back = spark.read.parquet(path).where(F.col("run_id") == run_id).drop("run_id")
+    back = files.read_runs(spark, path, out.schema).where(F.col("run_id") == run_id).drop("run_id")
     n_out = back.count()
     snapshots.record_lineage(_frame(spark, [("survey_answers", rep["rows_in"], n_out, rep["columns_in"], rep["columns_out"],
                                              rep["dropped_columns"])],

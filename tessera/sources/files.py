@@ -58,6 +58,12 @@ def write_run_partition(df: DataFrame, path: str, run_id: str | None = None, run
      .partitionBy(run_column).format(fmt).save(path))
 
 
+def read_runs(spark: SparkSession, path: str, schema: T.StructType, run_column: str = RUN_COLUMN) -> DataFrame:
+    """Read a run-partitioned table with its run ids as text (no partition type inference)."""
+    full = T.StructType([*schema.fields, T.StructField(run_column, T.StringType())])
+    return spark.read.schema(full).parquet(path)
+
+
 def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer = df.write.mode("append")
     if partition_by:
