@@ -297,10 +297,18 @@ SELECT column_name, max(n) / sum(n) AS top_share, max(n) / sum(n) >= 0.95 AS dro
 
 _SCALED = ["gc_content", "transcript_length", "promoter_cpg", "copy_number", "methylation_beta"]
 
+
+
+def _is_nan(c: str) -> str:
+    """NaN test on a scanned column by its text form: DuckDB may fold ``isnan`` away using
+    Parquet statistics that do not record NaN."""
+    return f"(CAST({c} AS VARCHAR) IN ('nan', '-nan'))"
+
+
 STANDARD_SCALE_SQL = "WITH s AS (SELECT " + ", ".join(
-    f"avg({c}) FILTER (WHERE NOT isnan({c})) AS m_{c}, stddev_pop({c}) FILTER (WHERE NOT isnan({c})) AS s_{c}"
-    for c in _SCALED) + ") SELECT measurement_id, " + ", ".join(
-    f"CASE WHEN {c} IS NULL OR isnan({c}) THEN NULL WHEN s_{c} = 0 THEN 0 ELSE ({c} - m_{c}) / s_{c} END AS {c}"
+    f"avg({c}) FILTER (WHERE NOT {_is_nan(c)}) AS m_{c}, stddev_pop({c}) FILTER (WHERE NOT {_is_nan(c)}) AS s_{c}"
+    for c in _SCALED) + " FROM gene_expression) SELECT measurement_id, " + ", ".join(
+    f"CASE WHEN {c} IS NULL OR {_is_nan(c)} THEN NULL WHEN s_{c} = 0 THEN 0 ELSE ({c} - m_{c}) / s_{c} END AS {c}"
     for c in _SCALED) + " FROM gene_expression, s"
 
 TRAIN_TEST_SPLIT_SQL = """
