@@ -7,7 +7,6 @@ registry, lineage) write under the session's zone root.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -596,9 +595,9 @@ def hospital_segmentation(spark: SparkSession, folder: str) -> DataFrame:
     fr = _lagged_features(spark, folder)
     m = fr.matrix.persist()
     out, info = explore.kmeans_sweep(m, fr.predictors, 10, 3, 42, key=fr.key)
-    best = info["models"][info["best_k"]]
-    labelled = best.transform(VectorAssembler(inputCols=fr.predictors, outputCol="_v").transform(m))
-    prof = explore.cluster_profile(labelled.withColumn("_c", F.col("_c").cast("string")), "_c", fr.target)
+    labelled = explore.assign_clusters(m.select(*fr.predictors, fr.target), fr.predictors,
+                                       info["centers"][info["best_k"]])
+    prof = explore.cluster_profile(labelled, "_c", fr.target)
     pca = explore.pca_variance(m, fr.predictors).first()
     return prof.select(F.lit(info["best_k"]).alias("k"), "*", F.lit(pca["ratio"]).alias("pc1_ratio"),
                        F.lit(pca["n_for_80"]).alias("n_for_80"))
