@@ -574,7 +574,7 @@ def silhouette_sampled(spark: SparkSession, folder: str, size: int = explore.SAM
     for c in cols:
         cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
     pts = explore.scaled_matrix(gene.where(cond), cols).select("measurement_id", *cols, "tissue") \
-        .withColumnRenamed("measurement_id", "_pid").persist()
+        .withColumnRenamed("measurement_id", "_pid").where(F.col("tissue").isNotNull()).persist()
     sample = explore.seeded_sample(pts, "_pid", size, 42)
     n_sample = sample.count()
     sil = explore.silhouette_by_label(pts, cols, "tissue", sample if n_sample < pts.count() else None)
