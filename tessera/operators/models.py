@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -133,15 +134,20 @@ def predictions(model: PipelineModel, df: DataFrame, keep: Sequence[str], label:
 
 
 def train_models(specs: Sequence[ModelSpec], matrix: DataFrame, features: Sequence[str], label: str,
-                 key: str, split_col: str = "split") -> tuple[dict[str, PipelineModel], DataFrame]:
+                 key: str, split_col: str = "split", parallelism: int = 4) -> tuple[dict[str, PipelineModel], DataFrame]:
     """Fit every model on the ``train`` rows; predictions for both splits as one long table
-    ``(model_name, model_position, split, row_key, y_true, y_pred)``."""
+    ``(model_name, model_position, split, row_key, y_true, y_pred)``.
+
+    Up to ``parallelism`` fits run at once from a thread pool over the one cached matrix,
+    so the many small jobs of iterative learners share the executors instead of queueing.
+    """
     matrix = matrix.persist()
-    train = matrix.where(F.col(split_col) == "train")
+    train = matrix.where(F.col(split_col) == "train").persist()
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(specs)))) as pool:
+        fitted = list(pool.map(lambda spec: fit_model(spec, train, features, label), specs))
     models: dict[str, PipelineModel] = {}
     parts = []
-    for pos, spec in enumerate(specs):
-        model = fit_model(spec, train, features, label)
+    for pos, (spec, model) in enumerate(zip(specs, fitted)):
         models[spec.name] = model
         pred = predictions(model, matrix, [key, split_col], label)
         parts.append(pred.select(F.lit(spec.name).alias("model_name"), F.lit(pos).alias("model_position"),
