@@ -7,6 +7,8 @@ registry, lineage) write under the session's zone root.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,13 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return files.read_table(spark, folder, name)
 
 
+def _each_source(step, sources, workers: int = 6) -> list:
+    """``step(source)`` for independent sources at once (results in source order), so their
+    jobs share the executors instead of running back to back."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(sources)))) as pool:
+        return list(pool.map(step, sources))
+
+
 def _frame(spark, rows, schema):
     return spark.createDataFrame(rows, schema)
 
@@ -166,8 +175,7 @@ def profile_raw_sources(spark: SparkSession, folder: str) -> DataFrame:
 
     Text pairs enter the correlation report only when both columns have few categories.
     """
-    out = None
-    for s in R.HOSPITAL_SOURCES:
+    def one(s):
         df = _t(spark, folder, s)
         cols = profile.profile_columns(df).persist()
         low = [r["column_name"] for r in cols.where((F.col("data_type") == "STRING") & (F.col("n_distinct") >= 2)
@@ -177,8 +185,12 @@ def profile_raw_sources(spark: SparkSession, folder: str) -> DataFrame:
         profile.profile_categorical(df, txt).write.mode("overwrite").parquet(base + "/categorical")
         if len(low) >= 2:
             profile.profile_correlations(df, [], low).write.mode("overwrite").parquet(base + "/correlations")
-        part = cols.select(F.lit(s).alias("source"), "*")
-        out = part if out is None else out.unionByName(part)
+        return cols.select(F.lit(s).alias("source"), "*")
+
+    parts = _each_source(one, list(R.HOSPITAL_SOURCES))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
@@ -241,14 +253,15 @@ def _hospital_clean_rules():
 
 def clean_sources(spark: SparkSession, folder: str, run_id: str = "clean") -> DataFrame:
     """Clean the six hospital sources into the interim zone; one report row per source."""
-    rows = []
-    for s in R.HOSPITAL_SOURCES:
+    def one(s):
         df = _t(spark, folder, s)
         out, rep = clean.clean_table(df, _hospital_clean_rules())
         path = zone_path(spark, "interim", s)
         files.write_run_partition(out, path, run_id)
         rows_out = files.read_runs(spark, path, out.schema).where(F.col("run_id") == run_id).count()
-        rows.append((s, rep["rows_in"], rows_out, rep["columns_in"], rep["columns_out"], rep["dropped_columns"]))
+        return s, rep["rows_in"], rows_out, rep["columns_in"], rep["columns_out"], rep["dropped_columns"]
+
+    rows = _each_source(one, list(R.HOSPITAL_SOURCES))
     report = _frame(spark, rows, "source string, rows_in bigint, rows_out bigint, columns_in int, columns_out int, "
                                  "dropped_columns array<string>")
     snapshots.record_lineage(report, zone_path(spark, "lineage", "clean"), run_id, "clean")
@@ -702,13 +715,16 @@ def ensure_serving_models(spark: SparkSession, folder: str, registry: str | None
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     zcols = [f"_z_{f}" for f in fields]
-    fitted = []
-    for spec in R.LAGGED_MODELS:
-        n, sigma = models.label_stats(train, R.TARGET)
+    n, sigma = models.label_stats(train, R.TARGET)
+
+    def fit(spec):
         est = models.make_estimator(spec, n, sigma, len(zcols), R.TARGET)
         pipe = Pipeline(stages=[scaler, models.assembler(zcols), est]).fit(train)
         err = pipe.transform(test).agg(F.sqrt(F.avg((F.col("prediction") - F.col(R.TARGET)) ** 2))).first()[0]
-        fitted.append((err if err is not None else float("inf"), spec.name, pipe))
+        return err if err is not None else float("inf"), spec.name, pipe
+
+    with ThreadPoolExecutor(max_workers=len(R.LAGGED_MODELS)) as pool:
+        fitted = list(pool.map(fit, R.LAGGED_MODELS))
     best = min(fitted, key=lambda t: t[0])[1]
     for _, name, pipe in fitted:
         scoring.register_model(spark, registry, SERVING_RECIPE, name, pipe, "Production" if name == best else "Staging",
@@ -727,12 +743,12 @@ def batch_score_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def _lagged_features(spark, folder) -> R.FeatureResult:
     rules = R.hospital_cleaning(R.LAGGED_DROP_PATTERNS, ("facility_id", "score", "hcahps_linear_mean_value", R.TARGET))
-    readm = R.clean_source(_t(spark, folder, "readmissions").where(F.col("refresh") == R.REFRESH_2025), rules)
-    pivots = []
-    for spec in R.LAGGED_PIVOTS:
-        src = _t(spark, folder, spec.source).where(F.col("refresh") == R.REFRESH_2024)
-        pivots.append((spec, R.clean_source(src, rules)))
-    fac = R.clean_source(_t(spark, folder, "facilities").where(F.col("refresh") == R.REFRESH_2024), rules)
+    wanted = [("readmissions", R.REFRESH_2025), *[(spec.source, R.REFRESH_2024) for spec in R.LAGGED_PIVOTS],
+              ("facilities", R.REFRESH_2024)]
+    cleaned = _each_source(
+        lambda item: R.clean_source(_t(spark, folder, item[0]).where(F.col("refresh") == item[1]), rules), wanted)
+    readm, fac = cleaned[0], cleaned[-1]
+    pivots = list(zip(R.LAGGED_PIVOTS, cleaned[1:-1]))
     assembled = R.assemble_hospital(readm, pivots, [fac]).persist()
     return R.build_features(assembled, R.LAGGED_FEATURES)
 
