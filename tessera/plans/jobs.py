@@ -314,7 +314,8 @@ def spine_left_join(spark: SparkSession, folder: str) -> DataFrame:
     spine = _pn_spine(spark, folder, R.REFRESH_2024).select(R.KEY, to_number(R.TARGET).alias(R.TARGET))
     side_rows = assemble.with_key(_t(spark, folder, "outcome_measures").where(F.col("refresh") == R.REFRESH_2024),
                                   "facility_id")
-    wide, _ = assemble.pivot_measures(side_rows, R.KEY, "measure_id", "score", "line_no")
+    wide, _ = assemble.pivot_measures(side_rows, R.KEY, "measure_id", "score", "line_no",
+                                      column_order="first_seen")
     return assemble.spine_left_join(spine, [wide], R.KEY)
 
 
