@@ -305,13 +305,13 @@ def pivot_measures(spark: SparkSession, folder: str) -> DataFrame:
     return wide
 
 
-def _pn_spine(spark, folder, refresh):
+def _pn_spine(spark, folder, refresh, columns=None):
     rows = assemble.with_key(_t(spark, folder, "readmissions").where(F.col("refresh") == refresh), "facility_id")
-    return assemble.spine_select(rows, R.KEY, "line_no", "measure_name", R.PN_MEASURE)
+    return assemble.spine_select(rows, R.KEY, "line_no", "measure_name", R.PN_MEASURE, columns=columns)
 
 
 def spine_left_join(spark: SparkSession, folder: str) -> DataFrame:
-    spine = _pn_spine(spark, folder, R.REFRESH_2024).select(R.KEY, to_number(R.TARGET).alias(R.TARGET))
+    spine = _pn_spine(spark, folder, R.REFRESH_2024, [R.TARGET]).select(R.KEY, to_number(R.TARGET).alias(R.TARGET))
     side_rows = assemble.with_key(_t(spark, folder, "outcome_measures").where(F.col("refresh") == R.REFRESH_2024),
                                   "facility_id")
     wide, _ = assemble.pivot_measures(side_rows, R.KEY, "measure_id", "score", "line_no",
@@ -320,7 +320,7 @@ def spine_left_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def direct_join(spark: SparkSession, folder: str) -> DataFrame:
-    spine = _pn_spine(spark, folder, R.REFRESH_2024).select(R.KEY, "state")
+    spine = _pn_spine(spark, folder, R.REFRESH_2024, ["state"]).select(R.KEY, "state")
     fac = assemble.with_key(_t(spark, folder, "facilities").where(F.col("refresh") == R.REFRESH_2024), "facility_id")
     side = fac.select(R.KEY, "line_no", "state", "hospital_type", "hospital_ownership", "emergency_services", "overall_rating")
     return assemble.direct_join(spine, side, R.KEY, "line_no").select(
@@ -596,7 +596,7 @@ def silhouette_sampled(spark: SparkSession, folder: str, size: int = explore.SAM
 
 
 def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _pn_spine(spark, folder, R.REFRESH_2024).select(R.KEY, to_number(R.TARGET).alias(R.TARGET))
+    rows = _pn_spine(spark, folder, R.REFRESH_2024, [R.TARGET]).select(R.KEY, to_number(R.TARGET).alias(R.TARGET))
     fac = assemble.with_key(_t(spark, folder, "facilities").where(F.col("refresh") == R.REFRESH_2024), "facility_id")
     first = assemble.first_per_key(fac.where(F.col(R.KEY).isNotNull()).select(R.KEY, "line_no", "hospital_type"),
                                    [R.KEY], "line_no")
