@@ -61,15 +61,20 @@ def profile_columns(df: DataFrame) -> DataFrame:
 def approx_profile_columns(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact row and null counts with sketch-based distinct counts.
 
-    Columns whose estimate is small are recounted exactly, which costs little because
-    their value-count table is small.
+    The sketches are grouped by column over the unpivoted ``(column_name, value)`` rows:
+    every task folds its rows into one small sketch per column and only the sketches are
+    shuffled (one wide aggregate holding a sketch per column would not fit whole-stage
+    code generation). Columns whose estimate is small are recounted exactly, which costs
+    little because their value-count table is small.
     """
     spark = df.sparkSession
     cols = df.columns
     stats = df.agg(F.count(F.lit(1)).alias("n_rows"),
-                   *[F.count_if(col_of(c).isNull()).alias(f"m{i}") for i, c in enumerate(cols)],
-                   *[F.approx_count_distinct(col_of(c), rsd).alias(f"d{i}") for i, c in enumerate(cols)]).first()
-    approx = {c: int(stats[f"d{i}"]) for i, c in enumerate(cols)}
+                   *[F.count_if(col_of(c).isNull()).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    sketches = (unpivot_values(df, cols).groupBy("column_name")
+                .agg(F.approx_count_distinct("value", rsd).alias("d")).collect())
+    approx = {c: 0 for c in cols}
+    approx.update({r["column_name"]: int(r["d"]) for r in sketches})
     small = [c for c in cols if approx[c] <= EXACT_DISTINCT_BELOW]
     if small:
         exact = value_counts(df, small).groupBy("column_name").agg(F.count(F.lit(1)).alias("nd")).collect()
