@@ -90,21 +90,26 @@ def exact_median(df: DataFrame, series: Mapping[str, Column]) -> dict[str, float
 def _select_order_statistics(base: DataFrame, ns: dict[str, int], labels: list[str],
                              wanted: dict[tuple[int, int], float | None]) -> None:
     keys = sorted(wanted)
-    # 1. bracket every wanted rank with the sketch
-    sketch_exprs = []
-    for t, (i, r) in enumerate(keys):
+    # 1. bracket every wanted rank with a sketch: one sketch per series over the unpivoted
+    #    values (a wide aggregate of many sketches defeats code generation), each answering
+    #    the union of the bracket probabilities
+    bounds = {}
+    for i, r in keys:
         n = ns[labels[i]]
         slack = 3.0 * n / SKETCH_ACCURACY + 1.0
-        p_lo = max(0.0, (r - slack) / max(n - 1, 1))
-        p_hi = min(1.0, (r + slack) / max(n - 1, 1))
-        sketch_exprs.append(
-            F.percentile_approx(f"v{i}", [p_lo, p_hi], SKETCH_ACCURACY).alias(f"b{t}")
-        )
-    row = base.agg(*sketch_exprs).first()
+        bounds[(i, r)] = (max(0.0, (r - slack) / max(n - 1, 1)), min(1.0, (r + slack) / max(n - 1, 1)))
+    probs = sorted({p for pair in bounds.values() for p in pair})
+    series = sorted({i for i, _ in keys})
+    long = base.select(F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(f"v{i}").alias("v"))
+                                          for i in series])).alias("e")).select("e.i", "e.v")
+    sketch = {row["i"]: row["q"] for row in long.where(F.col("v").isNotNull()).groupBy("i")
+              .agg(F.percentile_approx("v", probs, SKETCH_ACCURACY).alias("q")).collect()}
+    at = {p: k for k, p in enumerate(probs)}
     state = {}
-    for t, key in enumerate(keys):
-        lo, hi = row[f"b{t}"]
-        state[key] = {"lo": float(lo), "hi": float(hi)}
+    for key in keys:
+        p_lo, p_hi = bounds[key]
+        q = sketch[key[0]]
+        state[key] = {"lo": float(q[at[p_lo]]), "hi": float(q[at[p_hi]])}
 
     pending = list(keys)
     while pending:
