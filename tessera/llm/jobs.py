@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.llm.byte_bpe import default_tokenizer
+from tessera.llm.hyperminhash import near_duplicates
 from tessera.llm.packing import pack_documents
+from tessera.llm.substring_dedup import remove_repeated_passages
 from tessera.llm.token_counts import count_tokens
 
 
@@ -22,3 +24,15 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
     counts = count_tokens(_documents(spark, folder), default_tokenizer())
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents whose sets of four successive words are at least 80 % alike."""
+    return near_duplicates(_documents(spark, folder), shingle=4)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 50-word passages of earlier ones: words before, words removed, hash of those left."""
+    cut = remove_repeated_passages(_documents(spark, folder), window=50)
+    left = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(left, 256).alias("kept_sha256"))
