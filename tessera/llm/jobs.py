@@ -11,6 +11,7 @@ from tessera.llm.language_id import fit_language_id, identify_language
 from tessera.llm.order_minhash import edited_fingerprints
 from tessera.llm.packing import pack_documents
 from tessera.llm.secret_scan import scan_secrets
+from tessera.llm.segmentations import sample_segmentations
 from tessera.llm.sharding import shard_by_bytes
 from tessera.llm.substring_dedup import remove_repeated_passages
 from tessera.llm.token_counts import count_tokens
@@ -76,3 +77,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     learned = fit_language_id(docs.where(~held_out))
     return identify_language(docs, *learned).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Three different sampled segmentations of every document, their ids as a checksum."""
+    found = sample_segmentations(_documents(spark, folder), default_tokenizer("piece_bpe_32k.model"), k=3)
+    return found.select("doc_id", "sample", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "log_probability", "log_inclusion")

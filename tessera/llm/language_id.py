@@ -148,7 +148,7 @@ def identify_language(docs: DataFrame, families: dict[str, list[str]], machines:
         for batch in batches:
             for chunk in text_chunks(batch):
                 data, offsets = text_bytes(chunk.column("text"))
-                margins = np.repeat([[m.intercept] for m in machines], chunk.num_rows, axis=1).reshape(len(machines), -1)
+                margins = np.array([m.intercept for m in machines]).reshape(-1, 1) + np.zeros((1, chunk.num_rows))
                 for kind, (code, counts) in enumerate(_run_codes(data)):
                     n = np.maximum(1, _per_row(counts, offsets))
                     for i, m in enumerate(machines):
