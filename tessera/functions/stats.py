@@ -119,7 +119,10 @@ def _select_order_statistics(base: DataFrame, ns: dict[str, int], labels: list[s
             v = F.col(f"v{i}")
             s = state[(i, r)]
             agg_exprs.append(F.count_if(v < F.lit(s["lo"])).alias(f"below{t}"))
-            agg_exprs.append(F.count_if((v >= F.lit(s["lo"])) & (v <= F.lit(s["hi"]))).alias(f"band{t}"))
+            inside = (v >= F.lit(s["lo"])) & (v <= F.lit(s["hi"]))
+            agg_exprs.append(F.count_if(inside).alias(f"band{t}"))
+            agg_exprs.append(F.min(F.when(inside, v)).alias(f"least{t}"))
+            agg_exprs.append(F.max(F.when(inside, v)).alias(f"most{t}"))
         row = base.agg(*agg_exprs).first()
         small, wide = [], []
         for t, key in enumerate(pending):
@@ -131,7 +134,12 @@ def _select_order_statistics(base: DataFrame, ns: dict[str, int], labels: list[s
                 # the sketch bracket missed (should not happen): widen to the whole range
                 s["lo"], s["hi"] = -math.inf, math.inf
                 wide.append(key)
-            elif s["band"] <= BRACKET_LIMIT or s["lo"] == s["hi"]:
+                continue
+            # the bracket shrinks to the values it holds, so a single repeated value settles it
+            s["lo"], s["hi"] = float(row[f"least{t}"]), float(row[f"most{t}"])
+            if s["lo"] == s["hi"]:
+                wanted[key] = s["lo"]
+            elif s["band"] <= BRACKET_LIMIT:
                 small.append(key)
             else:
                 wide.append(key)

@@ -29,6 +29,9 @@ from tessera.functions.text import col_of, safe_name
 FEATURES = "_features"
 MODEL_TYPES = ("ols", "ridge", "lasso", "elastic_net", "random_forest", "gbm")
 
+#: The deepest trees that MLlib grows.
+MAX_DEPTH = 30
+
 
 @dataclass
 class ModelSpec:
@@ -77,7 +80,7 @@ def make_estimator(spec: ModelSpec, n: int, sigma_y: float, n_features: int, lab
     if spec.type == "random_forest":
         return RandomForestRegressor(
             featuresCol=features, labelCol=label, numTrees=int(p.get("n_estimators", 100)),
-            maxDepth=int(p.get("max_depth") or 15), minInstancesPerNode=int(p.get("min_samples_leaf", 1)),
+            maxDepth=int(p.get("max_depth") or MAX_DEPTH), minInstancesPerNode=int(p.get("min_samples_leaf", 1)),
             featureSubsetStrategy=_feature_subset(p.get("max_features"), n_features),
             seed=int(p.get("random_state", 42)), subsamplingRate=1.0, bootstrap=True)
     if spec.type == "gbm":

@@ -7,6 +7,7 @@ registry, lineage) write under the session's zone root.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from tessera.plans import recipes as R
 from tessera.session import zone_path
 from tessera.sources import files, landing, snapshots
 
+log = logging.getLogger(__name__)
+
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return files.read_table(spark, folder, name)
@@ -314,8 +317,7 @@ def spine_left_join(spark: SparkSession, folder: str) -> DataFrame:
     spine = _pn_spine(spark, folder, R.REFRESH_2024, [R.TARGET]).select(R.KEY, to_number(R.TARGET).alias(R.TARGET))
     side_rows = assemble.with_key(_t(spark, folder, "outcome_measures").where(F.col("refresh") == R.REFRESH_2024),
                                   "facility_id")
-    wide, _ = assemble.pivot_measures(side_rows, R.KEY, "measure_id", "score", "line_no",
-                                      column_order="first_seen")
+    wide, _ = assemble.pivot_measures(side_rows, R.KEY, "measure_id", "score", "line_no")
     return assemble.spine_left_join(spine, [wide], R.KEY)
 
 
@@ -513,11 +515,16 @@ def baseline_lift(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate.baseline_lift(_preds(spark, folder))
 
 
-def evaluate_register_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Gate, champion and one evaluation row per model, appended to the evaluation table."""
+def evaluate_register_models(spark: SparkSession, folder: str, fail: bool = False) -> DataFrame:
+    """Gate, champion and one evaluation row per model, appended to the evaluation table.
+
+    With ``fail``, a run in which a model errored or none registered raises after the rows are written.
+    """
     rows = evaluate.evaluation_rows(_preds(spark, folder),
                                     evaluate.thresholds_frame(spark, evaluate.RECIPE_THRESHOLDS)).persist()
     rows.write.mode("append").parquet(zone_path(spark, "reports", "evaluation"))
+    if fail:
+        evaluate.raise_on_failed_runs(rows)
     return rows.select(*evaluate.MODEL_KEYS, "status", "test_rmse", "test_r2", "train_rmse", "train_r2", "champion")
 
 
@@ -526,12 +533,12 @@ def champion_challenger(spark: SparkSession, folder: str) -> DataFrame:
 
     The gene matrix is frozen as a benchmark; the production model is fit on the rows of the
     earlier batches, the candidate on all training rows; both are scored on the benchmark's
-    test rows and their bootstrap RMSE intervals compared. Model names come from the
-    predictions table's gene runs.
+    test rows and their bootstrap RMSE intervals compared, for every gene model that the
+    predictions table names.
     """
     preds = _preds(spark, folder)
     names = [r["model_name"] for r in preds.where(F.col("recipe") == "gene").select("model_name").distinct().collect()]
-    names = [n for n in names if n.startswith("ridge")] or ["ridge_baseline"]
+    specs = [s for s in R.GENE_MODELS if s.name in names] or list(R.GENE_MODELS)
     m = features.train_test_split(_gene(spark, folder), "measurement_id", 0.8, 42).persist()
     bench_dir = zone_path(spark, "benchmark", "gene_matrix")
     snapshots.create_benchmark(m, bench_dir, "challenger")
@@ -539,16 +546,15 @@ def champion_challenger(spark: SparkSession, folder: str) -> DataFrame:
     test = bench.where(F.col("split") == "test")
     cols = list(R.GENE_PREDICTORS)
     out = None
-    for name in names:
-        spec = models.ModelSpec(name, "ridge", {"alpha": 1.0})
+    for spec in specs:
         train = m.where(F.col("split") == "train")
         batches = sorted(r[0] for r in train.select("batch").distinct().collect() if r[0] is not None)
         prod = models.fit_model(spec, train.where(F.col("batch").isin(batches[:-1] or batches)), cols, R.GENE_TARGET)
         cand = models.fit_model(spec, train, cols, R.GENE_TARGET)
 
-        def pred(model):
+        def pred(model, spec=spec):
             return models.predictions(model, test, ["measurement_id", "split"], R.GENE_TARGET).select(
-                F.lit("gene").alias("recipe"), F.lit(name).alias("model_name"), "split",
+                F.lit("gene").alias("recipe"), F.lit(spec.name).alias("model_name"), "split",
                 F.col("measurement_id").alias("row_key"), "y_true", "y_pred")
 
         cmp = evaluate.champion_challenger(pred(cand), pred(prod), ["recipe", "model_name"])
@@ -558,8 +564,9 @@ def champion_challenger(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ exploration
 
-def _scaled_gene(spark, folder, with_target=True):
-    cols = list(R.GENE_PREDICTORS) + ([R.GENE_TARGET] if with_target else [])
+def _scaled_gene(spark, folder):
+    """The gene matrix with scaled predictors; the target takes no part in exploration."""
+    cols = list(R.GENE_PREDICTORS)
     m = _gene(spark, folder)
     return explore.scaled_matrix(m, cols), cols
 
@@ -577,7 +584,7 @@ def kmeans_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def silhouette_score(spark: SparkSession, folder: str) -> DataFrame:
     m, cols = _scaled_gene(spark, folder)
-    sil = explore.silhouette_by_label(m.select(*cols, "tissue"), cols, "tissue")
+    sil = explore.silhouette_by_label(m.select(F.col("measurement_id").alias("_pid"), *cols, "tissue"), cols, "tissue")
     return sil.select(F.col("label").alias("tissue"), "n", "mean_s")
 
 
@@ -589,9 +596,9 @@ def silhouette_sampled(spark: SparkSession, folder: str, size: int = explore.SAM
         cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
     pts = explore.scaled_matrix(gene.where(cond), cols).select("measurement_id", *cols, "tissue") \
         .withColumnRenamed("measurement_id", "_pid").where(F.col("tissue").isNotNull()).persist()
-    sample = explore.seeded_sample(pts, "_pid", size, 42)
+    sample = explore.seeded_sample(pts, "_pid", "tissue", size, 42)
     n_sample = sample.count()
-    sil = explore.silhouette_by_label(pts, cols, "tissue", sample if n_sample < pts.count() else None)
+    sil = explore.silhouette_by_label(pts, cols, "tissue", sample)
     return sil.select(F.col("label").alias("tissue"), "n", F.lit(n_sample).cast("bigint").alias("sample_size"), "mean_s")
 
 
@@ -608,7 +615,7 @@ def hospital_segmentation(spark: SparkSession, folder: str) -> DataFrame:
     """Clusters of facilities by scaled lagged predictors, profiled by mean readmission ratio."""
     fr = _lagged_features(spark, folder)
     m = fr.matrix.persist()
-    out, info = explore.kmeans_sweep(m, fr.predictors, 10, 3, 42, key=fr.key)
+    out, info = explore.kmeans_sweep(m, fr.predictors, 10, 10, 42, key=fr.key)
     labelled = explore.assign_clusters(m.select(*fr.predictors, fr.target), fr.predictors,
                                        info["centers"][info["best_k"]])
     prof = explore.cluster_profile(labelled, "_c", fr.target)
@@ -665,9 +672,12 @@ def drift_report_run(spark: SparkSession, folder: str, current: str = R.REFRESH_
     prev = files.previous_snapshot(readm, current, "refresh")
     baseline = prev.limit(1).count() == 0
     ref = cur if baseline else prev
+    if baseline:
+        log.warning("no refresh before %s: it is compared with itself", current)
     res = drift.column_drift(view(ref), view(cur), num, ["measure_name"])
     d = drift.dataset_drift(res)
-    rows = [(r["column_name"], r["method"], r["statistic"], r["drifted"], d["dataset_drift"], baseline) for r in res]
+    # classical tests report their p-value, distances their value
+    rows = [(r["column_name"], r["method"], r["statistic"] if r["p_value"] is None else r["p_value"], r["drifted"], d["dataset_drift"], baseline) for r in res]
     out = _frame(spark, rows, "column_name string, method string, statistic double, drifted boolean, "
                               "dataset_drift boolean, baseline boolean")
     shapes = (ref.count(), len(ref.columns), cur.count(), len(cur.columns))
@@ -755,52 +765,55 @@ def _lagged_features(spark, folder) -> R.FeatureResult:
 
 
 def train_recipe_models(spark: SparkSession, folder: str, run_id: str = "train") -> DataFrame:
-    """Predictions of the clinical and gene recipes' models on their train and test rows."""
+    """Predictions of the clinical and gene recipes' models on their train and test rows; metrics are recorded."""
     clin = _clinical_features(spark, folder)
-    _, p1, _ = R.train_and_evaluate("clinical", run_id, clin, R.CLINICAL_MODELS)
+    _, p1, e1 = R.train_and_evaluate("clinical", run_id, clin, R.CLINICAL_MODELS)
     gene = _gene_features(spark, folder)
-    _, p2, _ = R.train_and_evaluate("gene", run_id, gene, R.GENE_MODELS)
+    _, p2, e2 = R.train_and_evaluate("gene", run_id, gene, R.GENE_MODELS)
+    e1.unionByName(e2).write.mode("append").parquet(zone_path(spark, "reports", "evaluation"))
     return p1.unionByName(p2)
 
 
 def _gene_features(spark, folder) -> R.FeatureResult:
-    gene = _t(spark, folder, "gene_expression")
+    target = F.col(R.GENE_TARGET)
+    gene = _t(spark, folder, "gene_expression").where(target.isNotNull() & ~F.isnan(target))  # a target is never filled
     cleaned, _ = clean.clean_table(gene, clean.CleaningRules(sentinels=(), coerce=False))
     matrix = cleaned.dropDuplicates(["measurement_id"]).drop("gene_id", "sample_id")
     return R.build_features(matrix, R.GENE_FEATURES)
 
 
-def _recipe_run(spark, recipe, run_id, fr, specs, explore_it=True):
+def _recipe_run(spark, recipe, run_id, fr, specs, fail=False):
     fitted, preds, evaluation = R.train_and_evaluate(recipe, run_id, fr, specs)
     evaluation = evaluation.persist()
     evaluation.write.mode("append").parquet(zone_path(spark, "reports", "evaluation"))
-    if explore_it:
-        train = fr.matrix.where(F.col("split") == "train")
-        explore.pca_variance(explore.scaled_matrix(train, fr.predictors), fr.predictors) \
-            .write.mode("overwrite").parquet(zone_path(spark, "reports", recipe, "pca"))
+    train = fr.matrix.where(F.col("split") == "train")
+    explore.pca_variance(explore.scaled_matrix(train, fr.predictors), fr.predictors) \
+        .write.mode("overwrite").parquet(zone_path(spark, "reports", recipe, "pca"))
+    if fail:
+        evaluate.raise_on_failed_runs(evaluation)
     return evaluation
 
 
-def run_clinical_recipe(spark: SparkSession, folder: str, run_id: str = "clinical") -> DataFrame:
-    """Ingest, validate, clean, assemble, features, benchmark, six models, gate and drift."""
-    try:
-        landing.ingest_landing(_t(spark, folder, "landing_files"), zone_path(spark, "raw", "landing"),
-                               zone_path(spark, "lineage", "ingest"), run_id)
-    except landing.IngestError:
-        pass
-    validate_raw_sources(spark, folder)
+def run_clinical_recipe(spark: SparkSession, folder: str, run_id: str = "clinical", fail: bool = False) -> DataFrame:
+    """Ingest, validate, clean, assemble, features, benchmark, six models, gate and drift.
+
+    With ``fail``, broken validation rules stop the run before training, and failed models after it.
+    """
+    landing.ingest_landing(_t(spark, folder, "landing_files"), zone_path(spark, "raw", "landing"),
+                           zone_path(spark, "lineage", "ingest"), run_id)
+    validate_raw_sources(spark, folder, fail)
     fr = _clinical_features(spark, folder)
     snapshots.create_benchmark(fr.matrix, zone_path(spark, "benchmark", "clinical"), run_id)
-    out = _recipe_run(spark, "clinical", run_id, fr, R.CLINICAL_MODELS)
+    out = _recipe_run(spark, "clinical", run_id, fr, R.CLINICAL_MODELS, fail)
     drift_report_run(spark, folder)
     return out
 
 
-def run_lagged_recipe(spark: SparkSession, folder: str, run_id: str = "lagged") -> DataFrame:
+def run_lagged_recipe(spark: SparkSession, folder: str, run_id: str = "lagged", fail: bool = False) -> DataFrame:
     """2024 predictors against the 2025 target: three models, exploration, drift and evaluation."""
-    validate_raw_sources(spark, folder)
+    validate_raw_sources(spark, folder, fail)
     fr = _lagged_features(spark, folder)
-    out = _recipe_run(spark, "lagged", run_id, fr, R.LAGGED_MODELS)
+    out = _recipe_run(spark, "lagged", run_id, fr, R.LAGGED_MODELS, fail)
     drift_report_run(spark, folder)
     return out
 

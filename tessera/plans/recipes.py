@@ -131,7 +131,7 @@ LAGGED_FEATURES = FeatureConfig(TARGET, KEY, {"state": "frequency", "hospital_ty
                                               "hospital_ownership": "frequency", "emergency_services": "label",
                                               "ehr_interoperability": "label", "birthing_friendly": "label"},
                                 LEAKAGE_COLUMNS + BOOKKEEPING_COLUMNS, boxcox=True, ratio=0.80)
-GENE_FEATURES = FeatureConfig(GENE_TARGET, "measurement_id", {}, (), ratio=0.80)
+GENE_FEATURES = FeatureConfig(GENE_TARGET, "measurement_id", {}, ("measurement_id",), ratio=0.80)
 
 
 def hospital_cleaning(patterns: Sequence[str], protect: Sequence[str]) -> clean.CleaningRules:
@@ -149,6 +149,8 @@ def assemble_hospital(spine_rows: DataFrame, pivots: Sequence[tuple[PivotSpec, D
     spine = assemble.spine_select(assemble.with_key(spine_rows, "facility_id"), KEY, "line_no", "measure_name", PN_MEASURE)
     sides = []
     for spec, df in pivots:
+        # some measure names end in a stray blank
+        df = df.withColumn(spec.measure_column, F.rtrim(col_of(spec.measure_column)))
         wide, _ = assemble.pivot_measures(assemble.with_key(df, "facility_id"), KEY, spec.measure_column, spec.value_column,
                                           "line_no", spec.measure_filter, spec.strip_suffix)
         sides.append(wide)

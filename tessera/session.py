@@ -2,36 +2,36 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 ZONE_ROOT_CONF = "tessera.zone.root"
 
+#: Set where the deployment leaves them open.
+SQL_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+}
+
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tessera",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with adaptive execution on and the web UI off.
+    """A session with adaptive execution, UTC times and Arrow transfer on.
 
-    On a cluster the resource manager passes the master and the shared
-    checkpoint folder; this helper only fills in what is unset.
+    Only arguments that are given are set, so a submitted job keeps the master, the shuffle
+    partitions and all other settings of its deployment. With a master of its own, the session
+    has no web UI.
     """
-    builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-    )
-    for key, value in (extra or {}).items():
-        builder = builder.config(key, value)
-    spark = builder.getOrCreate()
+    chosen = {"spark.master": master, "spark.app.name": app_name, "spark.sql.shuffle.partitions": shuffle_partitions}
+    if master:
+        chosen |= {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    chosen = {k: str(v) for k, v in chosen.items() if v is not None} | (extra or {})
+    spark = SparkSession.builder.config(map=chosen).getOrCreate()
+    deployed = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if not deployed.contains(key):
+            spark.conf.set(key, value)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
@@ -57,44 +57,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def zone_root(spark: SparkSession) -> str:
     """Root folder of the zones (raw, interim, features, registry, reports).
 
-    ``tessera.zone.root`` wins; otherwise a ``tessera`` folder under the SQL
-    warehouse directory, which on a cluster is shared storage.
+    ``tessera.zone.root``, or else a folder beside the checkpoints, which all executors share.
     """
     root = spark.conf.get(ZONE_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return warehouse.rstrip("/") + "/tessera"
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return shared.rstrip("/") + "/tessera"
 
 
 def zone_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([zone_root(spark), *[p.strip("/") for p in parts]])
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder name under the zone root for intermediate tables of one call."""
-    return zone_path(spark, "_scratch", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can test a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through the Hadoop file system the session uses."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def env_flag(name: str, default: bool = False) -> bool:
-    value = os.environ.get(name)
-    if value is None:
-        return default
-    return value.strip().lower() in {"1", "true", "yes", "on"}

@@ -182,3 +182,41 @@ def test_linear_models_match_closed_forms(spark):
         else:
             assert abs(grad[j]) <= alpha + 1e-4
     assert abs(resid.mean()) < 1e-6
+
+
+def test_median_of_two_hot_values(spark):
+    df = spark.range(600_001).selectExpr("cast(id % 2 as double) as v", "cast(if(id < 10, id, 7) as double) as w")
+    got = exact_quantiles(df, {"v": F.col("v"), "w": F.col("w")}, [0.25, 0.5, 0.75])
+    assert got == {"v": [0.0, 0.0, 1.0], "w": [7.0, 7.0, 7.0]}
+
+
+def test_sampled_silhouette_keeps_rare_labels(spark):
+    df = spark.range(11_000).selectExpr("id as _pid", "rand(1) + (id % 2) * 5 as a", "if(id = 4, 'rare', cast(id % 2 as string)) as lab").persist()
+    sample = explore.seeded_sample(df, "_pid", "lab", 1_000)
+    assert 500 < sample.count() < 1_500
+    exact = {r["label"]: r for r in explore.silhouette_by_label(df, ["a"], "lab").collect()}
+    near = {r["label"]: r for r in explore.silhouette_by_label(df, ["a"], "lab", sample).collect()}
+    assert set(near) == {"0", "1", "rare", None}
+    assert {k: r["n"] for k, r in near.items()} == {"0": 5_499, "1": 5_500, "rare": 1, None: 11_000}
+    # the lone point sits among label 0, so compare the label whose nearest neighbour is sampled well
+    assert abs(exact["1"]["mean_s"] - near["1"]["mean_s"]) < 0.05
+
+
+def test_silhouettes_of_many_blocks_equal_one_block(spark, monkeypatch):
+    df = spark.range(300).selectExpr("id as _pid", "rand(2) as a", "rand(3) as b", "cast(id % 3 as string) as lab").persist()
+    whole = {r["label"]: r["mean_s"] for r in explore.silhouette_by_label(df, ["a", "b"], "lab").collect()}
+    monkeypatch.setattr(explore, "POINT_BLOCK", 40)
+    monkeypatch.setattr(explore, "REFERENCE_BLOCK", 70)
+    parts = {r["label"]: r["mean_s"] for r in explore.silhouette_by_label(df, ["a", "b"], "lab").collect()}
+    assert parts == pytest.approx(whole)
+
+
+def test_failed_runs_raise(spark):
+    from tessera.operators.evaluate import EvaluationError, raise_on_failed_runs
+    rows = lambda *status: spark.createDataFrame([("r", "1", f"m{i}", s) for i, s in enumerate(status)],
+                                                 "recipe string, run_id string, model_name string, status string")
+    raise_on_failed_runs(rows("registered", "rejected"))
+    with pytest.raises(EvaluationError, match="m1"):
+        raise_on_failed_runs(rows("registered", "error"))
+    with pytest.raises(EvaluationError, match="no model registered"):
+        raise_on_failed_runs(rows("rejected"))
