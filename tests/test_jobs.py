@@ -16,11 +16,11 @@ def con(folder):
     return duck(folder)
 
 
-def test_spine_join_orders_measures_by_first_appearance(spark, folder, con):
+def test_spine_join_sorts_measures_by_name(spark, folder, con):
     cols = jobs.spine_left_join(spark, folder).columns
     order = [r[0] for r in con.execute(
         "SELECT measure_id FROM outcome_measures WHERE refresh = '2024-10-30' "
-        "AND TRY_CAST(trim(score) AS DOUBLE) IS NOT NULL GROUP BY 1 ORDER BY min(line_no), 1").fetchall()]
+        "AND TRY_CAST(trim(score) AS DOUBLE) IS NOT NULL GROUP BY 1 ORDER BY 1").fetchall()]
     assert cols[:2] == ["facility_key", "excess_readmission_ratio"]
     assert cols[2:] == order
 
