@@ -26,11 +26,10 @@ FEATURES = ["length", "digit_share", "upper_share", "symbol_share", "transitions
             "harmless_path", "credential_near", "harmless_near", "assigned", "quoted"]
 
 
-def frequent_words(docs: DataFrame, text_col: str = "text", sample_docs: int = 5_000, keep: int = 20_000) -> DataFrame:
-    """Lower-case words of three letters or more that occur most in about ``sample_docs`` documents; at most ``keep``."""
-    share = min(1.0, sample_docs / max(1, docs.count()))
-    words = F.explode(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(r"(\p{L}{3,})"), F.lit(1))).alias("word")
-    return docs.sample(share, seed=1).select(words).groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(keep).select("word")
+def frequent_words(docs: DataFrame, text_col: str = "text", keep: int = 20_000) -> DataFrame:
+    """The ``keep`` lower-case words of three letters or more that occur most in all documents; ties by spelling."""
+    words = F.explode(F.regexp_extract_all(F.lower(F.col(text_col).cast("string")), F.lit(r"(\p{L}{3,})"), F.lit(1))).alias("word")
+    return docs.select(words).groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(keep).select("word")
 
 
 def secret_candidates(docs: DataFrame, dictionary: DataFrame, id_col: str = "doc_id", text_col: str = "text",
