@@ -61,7 +61,7 @@ def _windows(column: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.
 
 def _cut(chunk: pa.RecordBatch, window: int) -> dict:
     """The texts without the words that windows at ``starts`` cover, or without any word if ``copy``."""
-    data, offsets = text_bytes(chunk.column("text"))
+    data, offsets = text_bytes(chunk.column("body"))
     starts, _, first = words(data, offsets)
     n_words = np.diff(first)
     found = chunk.column("starts")
@@ -109,21 +109,22 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    # A name of its own gives both joins of the texts the same plan, so that they share one shuffle.
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("body"))
     id_type = docs.schema["id"].dataType.simpleString()
     known = docs.where("id is not null")
 
     def owned_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in text_chunks(batch):
-                row, _, _, owned = _windows(chunk.column("text"), window)
+            for chunk in text_chunks(batch, "body"):
+                row, _, _, owned = _windows(chunk.column("body"), window)
                 new = np.ones(len(row), bool)
                 new[1:] = (owned[1:] != owned[:-1]) | (row[1:] != row[:-1])
                 offsets = np.searchsorted(row[new], np.arange(chunk.num_rows + 1)).astype(np.int32)
                 yield pa.record_batch({"id": chunk.column("id"), "same": chunk.column("same"),
                                        "owned": pa.ListArray.from_arrays(pa.array(offsets), pa.array(owned[new]))})
 
-    texts = known.withColumn("same", F.md5("text")).mapInArrow(owned_hashes, f"id {id_type}, same string, owned array<bigint>").checkpoint()
+    texts = known.withColumn("same", F.md5("body")).mapInArrow(owned_hashes, f"id {id_type}, same string, owned array<bigint>").checkpoint()
     # Whole copies add nothing to what repeats: the first of them stands for all.
     firsts = texts.groupBy("same").agg(F.min("id").alias("first"))
     marks = texts.join(firsts, "same", "left").select("id", "owned", (F.col("id") > F.col("first")).alias("copy"))
@@ -133,8 +134,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in text_chunks(batch):
-                row, start, hashes, owned = _windows(chunk.column("text"), window)
+            for chunk in text_chunks(batch, "body"):
+                row, start, hashes, owned = _windows(chunk.column("body"), window)
                 wanted = chunk.column("owned")
                 pairs = np.repeat(np.arange(chunk.num_rows), wanted.value_lengths().to_numpy()).astype(np.uint64), wanted.flatten().to_numpy()
                 key = lambda r, h: mix(h.view(np.uint64) + r.astype(np.uint64) * factors(1, seed=5)[0])
@@ -147,11 +148,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in text_chunks(batch):
+            for chunk in text_chunks(batch, "body"):
                 yield pa.record_batch({"id": chunk.column("id")} | _cut(chunk, window))
 
     marked = known.join(marks.select("id", "copy").join(starts, "id", "left").dropDuplicates(["id"]), "id")
-    unknown = docs.where("id is null").select("id", "text", F.lit(None).cast("boolean").alias("copy"), F.lit(None).cast("array<int>").alias("starts"))
+    unknown = docs.where("id is null").select("id", "body", F.lit(None).cast("boolean").alias("copy"), F.lit(None).cast("array<int>").alias("starts"))
     return marked.unionByName(unknown).mapInArrow(
         cut, f"id {id_type}, n_words long, n_removed long, text string, removed array<struct<start: bigint, stop: bigint>>",
     ).withColumnRenamed("id", id_col)
