@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tessera.llm.text_arrays import SPACE, mix, runs, text_bytes, text_chunks, word_hashes, words
 from tessera.session import checkpoint_dir
 
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 
 @lru_cache(maxsize=2)
