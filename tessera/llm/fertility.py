@@ -135,7 +135,8 @@ def judge_fertility(measured: DataFrame, bands: dict[str, tuple[tuple[float, flo
     """
     classed = measured.withColumn("size_class", F.floor(F.log2(F.greatest("n_words", F.lit(1)))))
     good = classed.where("not base_failed")
-    quartiles = {m: F.percentile_approx(m, [0.25, 0.5, 0.75], 1000) for m in bands}
+    # Rounded values are few, so exact quartiles need little memory, and they don't depend on the order of the rows.
+    quartiles = {m: F.percentile(F.round(m, 3), [0.25, 0.5, 0.75]) for m in bands}
     middle = good.groupBy("kind", "size_class").agg(F.count("*").alias("n"), *[q.alias(f"q_{m}") for m, q in quartiles.items()]).where(F.col("n") >= least_docs)
 
     def ordinary(m: str, below: tuple[float, float], above: tuple[float, float]) -> Column:
