@@ -22,18 +22,25 @@ from tessera.llm.text_arrays import as_strings, factors, mix, runs, text_bytes,
 
 #: Longer words are cut, so that products of probabilities stay within a double.
 CELL = 40
-REMEMBERED = 200_000
 
 #: Other segmentations of a word that together are rarer than this aren't looked for.
 LEAST_REST = 1e-6
 
 
-def _uniform(*numbers: np.ndarray | int) -> np.ndarray:
-    """Numbers in (0, 1) that depend on nothing but the arguments."""
+FACTORS = factors(8, seed=6)
+
+
+def _seed(*numbers: np.ndarray | int) -> np.ndarray:
+    """64-bit hashes of the arguments."""
     total = np.zeros(1, np.uint64)
-    for factor, number in zip(factors(len(numbers), seed=6), numbers):
+    for factor, number in zip(FACTORS, numbers):
         total = mix(total + np.asarray(number).astype(np.uint64) * factor)
-    return ((total >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0 ** 53
+    return total
+
+
+def _uniform(*numbers: np.ndarray | int) -> np.ndarray:
+    """Numbers in (0, 1) that depend on nothing but the arguments."""
+    return ((_seed(*numbers) >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0 ** 53
 
 
 @lru_cache(maxsize=2)
@@ -45,62 +52,67 @@ class Lattices:
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         pieces = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-        weight = {i: (rank + 2.0) ** -smoothing for rank, i in enumerate(sorted(pieces, key=model.get_score, reverse=True))}
-        self.pieces = {model.id_to_piece(i): (i, w) for i, w in weight.items()}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        # Beginnings of pieces are numbered; a step leads from one of them by a character to the next.
+        numbers, steps = {"": 0}, {}
+        self.piece, weight = np.full(sum(len(model.id_to_piece(i)) for i in pieces) + 1, -1), {}
+        for rank, i in enumerate(sorted(pieces, key=model.get_score, reverse=True)):
+            text = model.id_to_piece(i)
+            for end in range(1, len(text) + 1):
+                number = numbers.setdefault(text[:end], len(numbers))
+                steps[numbers[text[:end - 1]] << 21 | ord(text[end - 1])] = number
+            self.piece[number], weight[number] = i, (rank + 2.0) ** -smoothing
+        self.weight = np.zeros(len(self.piece))
+        self.weight[list(weight)] = list(weight.values())
+        self.steps = np.array(sorted(steps))
+        self.leads_to = np.array([steps[x] for x in self.steps.tolist()])
         self.rare = min(weight.values())
-        self.longest = max(map(len, self.pieces))
-        self._known: dict[str, tuple] = {}
-
-    def _lattice(self, word: str) -> tuple[float, list[int], list[float], list[int], list[int]]:
-        """Log of the total mass; per edge: its node, cumulative share, end, and piece (a character without one: -1 - code)."""
-        n = len(word)
-        mass = [0.0] * n + [1.0]
-        at, share, end, piece = [], [], [], []
-        for i in range(n - 1, -1, -1):
-            total, edges = 0.0, []
-            for j in range(i + 1, min(n, i + self.longest) + 1):
-                found = self.pieces.get(word[i:j])
-                if found or j == i + 1:
-                    number, weight = found or (-1 - ord(word[i]), self.rare)
-                    total += weight * mass[j]
-                    edges.append((total, j, number))
-            mass[i] = total
-            for reached, j, number in edges:
-                at.append(i)
-                share.append(reached / total)
-                end.append(j)
-                piece.append(number)
-        return math.log(mass[0]), at, share, end, piece
+        self.longest = max(map(len, numbers))
 
     def of(self, cells: list[str]) -> tuple[np.ndarray, ...]:
-        """The lattices of many words, their nodes numbered on, and edges sorted by node and share."""
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        found = []
-        for cell in cells:
-            lattice = self._known.get(cell)
-            if lattice is None:
-                lattice = self._known[cell] = self._lattice(cell)
-            found.append(lattice)
-        first = np.cumsum([0, *(len(c) + 1 for c in cells)])
-        n_edges = [len(x[1]) for x in found]
-        base = np.repeat(first[:-1], n_edges)
-        flat = [np.fromiter((v for x in found for v in x[k]), kind, len(base)) for k, kind in ((1, np.int64), (2, np.float64), (3, np.int64), (4, np.int64))]
-        node = base + flat[0]
-        order = np.lexsort((flat[1], node))
-        return (np.array([x[0] for x in found]), first, (node + flat[1])[order], (base + flat[2])[order], flat[3][order], node[order])
+        """The lattices of many words: the first node of each, then per edge its node plus cumulative share, end, piece and node.
+
+        A character that is no piece has the edge ``-1 - code``. All words are walked at once, a character at a time.
+        """
+        sizes = np.fromiter(map(len, cells), np.int64, len(cells))
+        first = np.append(0, np.cumsum(sizes + 1))
+        code = np.frombuffer("".join(cells).encode("utf-32-le"), np.uint32).astype(np.int64)
+        left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(code))  # characters to the end of the word
+        node = np.arange(len(code)) + np.repeat(np.arange(len(cells)), sizes)
+        piece, weight = np.zeros((len(code), self.longest), np.int32), np.zeros((len(code), self.longest))
+        at, state = np.arange(len(code)), np.zeros(len(code), np.int64)
+        for n in range(self.longest):
+            step = state << 21 | code[at + n]
+            found = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            hit = self.steps[found] == step
+            at, state = at[hit], self.leads_to[found[hit]]
+            piece[at, n], weight[at, n] = self.piece[state], self.weight[state]
+            longer = left[at] > n + 1
+            at, state = at[longer], state[longer]
+        single = weight[:, 0] == 0
+        piece[single, 0], weight[single, 0] = -1 - code[single], self.rare
+
+        mass = np.ones(int(first[-1]) + self.longest)
+        after = np.lib.stride_tricks.sliding_window_view(mass, self.longest)
+        order = np.argsort(left, kind="stable")
+        bounds = np.searchsorted(left[order], np.arange(1, CELL + 2))
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            own = order[a:b]
+            weight[own] = np.cumsum(weight[own] * after[node[own] + 1], axis=1) * (weight[own] > 0)
+            mass[node[own]] = weight[own].max(axis=1, initial=0)
+        row, n = np.nonzero(weight)
+        return first, node[row] + weight[row, n] / mass[node[row]], node[row] + n + 1, piece[row, n].astype(np.int64), node[row]
 
 
 def _draw(lattice: tuple[np.ndarray, ...], cell: np.ndarray, *seeds: np.ndarray | int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A segmentation of each cell: its log share, its hash, and the pieces with the cells they belong to."""
-    _, first, reach, end, piece, node_of = lattice
+    first, reach, end, piece, node_of = lattice
     node, stop = first[cell], first[cell + 1] - 1
+    seed = np.broadcast_to(_seed(*seeds), len(cell))
     log_share, key = np.zeros(len(cell)), np.zeros(len(cell), np.uint64)
     active, owners, pieces, step = np.arange(len(cell)), [], [], 0
     while len(active):
-        draws = _uniform(*(s if np.isscalar(s) else s[active] for s in seeds), step)
-        edge = np.searchsorted(reach, node[active] + draws)
+        edge = np.searchsorted(reach, node[active] + _uniform(seed[active] + np.uint64(step)))
         before = np.where((edge > 0) & (node_of[edge - 1] == node[active]), reach[edge - 1], node[active])
         log_share[active] += np.log(np.maximum(reach[edge] - before, 1e-300))
         key[active] = mix(key[active] + piece[edge].astype(np.uint64) + np.uint64(1))
@@ -174,7 +186,7 @@ def sample_segmentations(docs: DataFrame, vocabulary: str, k: int = 3, smoothing
         lattices = Lattices(vocabulary, smoothing)
         byte_ids = np.array(lattices.bytes)
         for batch in batches:
-            for chunk in text_chunks(batch, chunk_bytes=1 << 20):
+            for chunk in text_chunks(batch, chunk_bytes=1 << 19):
                 data, offsets = text_bytes(chunk.column("text"))
                 starts, _, first = words(data, offsets)
                 lead = data[:starts[0]] if len(starts) else data
