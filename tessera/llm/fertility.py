@@ -63,9 +63,9 @@ def measure_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text
     """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, is_byte, known = _piece_encoder(vocabulary)
-        script = np.zeros(256, np.int64)
+        script_of = np.zeros(256, np.int64)
         for i, leads in enumerate(SCRIPTS.values(), 1):
-            script[leads] = i
+            script_of[leads] = i
         names = np.array(["other", *SCRIPTS], object)
         symbol = np.isin(np.arange(256), np.frombuffer(SYMBOLS, np.uint8))
         for batch in batches:
@@ -99,12 +99,12 @@ def measure_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text
                 # Entropy of counts c that sum to n: log n - sum(c log c) / n.
                 spread = np.bincount(seen[edge[:-1]] // len(is_byte), times * np.log2(times), rows) if len(times) else np.zeros(rows)
                 some = np.maximum(n, 1)
-                letters = np.bincount(np.repeat(np.arange(rows), np.diff(offsets)) * len(names) + script[data], minlength=rows * len(names)).reshape(rows, -1)
+                letters = np.bincount(np.repeat(np.arange(rows), np.diff(offsets)) * len(names) + script_of[data], minlength=rows * len(names)).reshape(rows, -1)
                 letters[:, 0] = 0
+                script = pa.array(names[letters.argmax(axis=1)], pa.string())
                 yield pa.record_batch({
-                    "id": chunk.column("id"),
-                    "kind": pc.coalesce(chunk.column("lang"), pa.array(names[letters.argmax(axis=1)], pa.string())),
-                    "n_words": n_words, "word_chars": chars, "n_symbols": _sums(symbol[data], offsets),
+                    "id": chunk.column("id"), "kind": pc.coalesce(chunk.column("lang"), script), "script": script,
+                    "n_tokens": n, "n_words": n_words, "word_chars": chars, "n_symbols": _sums(symbol[data], offsets),
                     "n_dup_lines": np.array([len(x) - len(set(x)) for x in lines], np.int64),
                     "n_repeat_words": _repeated_words(word_hashes(data, starts, lengths), first),
                     "chars_per_token": chars / some, "fallback_share": _sums(is_byte[ids], before) / some,
@@ -113,7 +113,7 @@ def measure_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text
 
     lang = F.col(lang_col).cast("string") if lang_col else F.lit(None).cast("string")
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), lang.alias("lang"))
-    return docs.mapInArrow(measure, f"id {docs.schema['id'].dataType.simpleString()}, kind string, n_words long, word_chars long, n_symbols long, "
+    return docs.mapInArrow(measure, f"id {docs.schema['id'].dataType.simpleString()}, kind string, script string, n_tokens long, n_words long, word_chars long, n_symbols long, "
                                     "n_dup_lines long, n_repeat_words long, chars_per_token double, fallback_share double, token_entropy double")
 
 
@@ -124,31 +124,65 @@ BANDS = {
     "fallback_share": ((12.0, 1.0), (12.0, 0.02)),
     "token_entropy": ((5.0, 0.1), (12.0, 1.5)),
 }
+#: Classes from narrow to wide. A text is compared with the first that holds enough texts.
+CLASSES = [["kind", "step"], ["kind", "wide_step"], ["kind"], ["script"], []]
+#: How many of the classes a measure may use; the last of them counts however few texts it holds.
+#: Characters per token and fallbacks depend on the language, so they are never compared across languages.
+WIDEST = {"chars_per_token": 3, "fallback_share": 3, "token_entropy": 5}
+
+
+def _usual_entropy(good: DataFrame, least_docs: int) -> Column:
+    """The entropy to expect at a text's ``step`` of length, from the medians of all steps; sparse steps are taken together."""
+    medians = good.groupBy("step").agg(F.count("*"), F.percentile(F.round("token_entropy", 3), 0.5)).orderBy("step").collect()
+    groups, group = [], []
+    for row in medians:
+        group.append(row)
+        if sum(n for _, n, _ in group) >= least_docs:
+            groups.append(group)
+            group = []
+    if group:
+        groups[-1:] = [[*(groups[-1] if groups else []), *group]]
+    if not groups:
+        return F.lit(0.0)
+    at, usual = zip(*(np.average([(s, m) for s, _, m in g], axis=0, weights=[n for _, n, _ in g]) for g in groups))
+    curve = np.interp(np.arange(medians[-1][0] + 1), at, usual)
+    return F.get(F.lit(curve.tolist()), F.least("step", F.lit(len(curve) - 1)).cast("int"))
 
 
 def judge_fertility(measured: DataFrame, bands: dict[str, tuple[tuple[float, float], tuple[float, float]]] = BANDS, least_docs: int = 30) -> DataFrame:
     """Adds ``in_band``: whether all three measures are ordinary for the text's language and length.
 
-    The middle and the spread of each measure come from all rows of a class that aren't ``base_failed``,
-    a class being a kind and a doubling of the number of words. A class of fewer than ``least_docs`` texts
-    doesn't show what is ordinary; its texts pass.
+    The middle and the spread of each measure come from the rows of a class that aren't ``base_failed``. A class is a
+    kind and a doubling of the number of tokens; one of fewer than ``least_docs`` texts gives way to a wider one, at last to
+    all texts. Entropy grows with length, so it is taken relative to what is usual at the text's length.
     """
-    classed = measured.withColumn("size_class", F.floor(F.log2(F.greatest("n_words", F.lit(1)))))
+    classed = measured.withColumn("step", F.floor(F.log2(F.greatest("n_tokens", F.lit(1))))).withColumn("wide_step", F.floor(F.col("step") / 2))
+    classed = classed.withColumn("_entropy", F.col("token_entropy") - _usual_entropy(classed.where("not base_failed"), least_docs))
     good = classed.where("not base_failed")
     # Rounded values are few, so exact quartiles need little memory, and they don't depend on the order of the rows.
-    quartiles = {m: F.percentile(F.round(m, 3), [0.25, 0.5, 0.75]) for m in bands}
-    middle = good.groupBy("kind", "size_class").agg(F.count("*").alias("n"), *[q.alias(f"q_{m}") for m, q in quartiles.items()]).where(F.col("n") >= least_docs)
-
-    def ordinary(m: str, below: tuple[float, float], above: tuple[float, float]) -> Column:
-        q = F.col(f"q_{m}")
-        spread = (q[2] - q[0]) / 1.349  # of a normal distribution, this is the standard deviation
-        low, high = (F.greatest(times * spread, F.lit(least)) for times, least in (below, above))
-        return F.col(m).between(q[1] - low, q[1] + high)
-
+    quartiles = {m: F.percentile(F.round("_entropy" if m == "token_entropy" else m, 3), [0.25, 0.5, 0.75]) for m in bands}
+    limits = classed.select("kind", "script", "step", "wide_step").distinct()
+    for i, keys in enumerate(CLASSES):
+        found = good.groupBy(*keys).agg(F.count("*").alias(f"n_{i}"), *[q.alias(f"{m}_{i}") for m, q in quartiles.items()])
+        limits = limits.join(found, keys, "left") if keys else limits.crossJoin(F.broadcast(found))
+
+    def limit(m: str, below: tuple[float, float], above: tuple[float, float]) -> Column:
+        spread = lambda q: (q[2] - q[0]) / 1.349  # of a normal distribution, this is the standard deviation
+        last = WIDEST[m] - 1
+        q = F.coalesce(*[F.when(F.col(f"n_{i}") >= least_docs, F.col(f"{m}_{i}")) for i in range(last + 1)], F.col(f"{m}_{last}"))
+        # The spread of a few texts may be small by chance; that of all texts isn't.
+        enough = F.greatest(*[F.coalesce(F.col(f"n_{i}"), F.lit(0)) for i in range(last + 1)]) >= least_docs
+        wide = F.when(enough, spread(q)).otherwise(F.greatest(spread(q), spread(F.col(f"{m}_{len(CLASSES) - 1}"))))
+        low, high = (F.greatest(times * wide, F.lit(least)) for times, least in (below, above))
+        return F.struct((q[1] - low).alias("low"), (q[1] + high).alias("high")).alias(f"limit_{m}")
+
+    limits = limits.select("kind", "script", "step", "wide_step", *[limit(m, *band) for m, band in bands.items()])
     verdict = F.lit(True)
-    for m, band in bands.items():
-        verdict = verdict & F.coalesce(ordinary(m, *band), F.lit(True))
-    return classed.join(middle, ["kind", "size_class"], "left").withColumn("in_band", verdict).drop("n", "size_class", *[f"q_{m}" for m in bands])
+    for m in bands:
+        value = F.col("_entropy" if m == "token_entropy" else m)
+        verdict = verdict & F.coalesce(value.between(F.col(f"limit_{m}.low"), F.col(f"limit_{m}.high")), F.lit(True))
+    return classed.join(limits, ["kind", "script", "step", "wide_step"], "left").withColumn("in_band", verdict).drop(
+        "step", "wide_step", "_entropy", *[f"limit_{m}" for m in bands])
 
 
 def quality_verdicts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", lang_col: str | None = "lang",
