@@ -122,7 +122,7 @@ def measure_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text
 BANDS = {
     "chars_per_token": ((8.0, 0.1), (12.0, 1.0)),
     "fallback_share": ((12.0, 1.0), (12.0, 0.02)),
-    "token_entropy": ((5.0, 0.1), (12.0, 1.5)),
+    "token_entropy": ((4.0, 0.1), (12.0, 1.5)),
 }
 #: Classes from narrow to wide. A text is compared with the first that holds enough texts.
 CLASSES = [["kind", "step"], ["kind", "wide_step"], ["kind"], ["script"], []]
@@ -153,10 +153,10 @@ def judge_fertility(measured: DataFrame, bands: dict[str, tuple[tuple[float, flo
     """Adds ``in_band``: whether all three measures are ordinary for the text's language and length.
 
     The middle and the spread of each measure come from the rows of a class that aren't ``base_failed``. A class is a
-    kind and a doubling of the number of tokens; one of fewer than ``least_docs`` texts gives way to a wider one, at last to
+    kind and a quarter of a doubling of the number of tokens; one of fewer than ``least_docs`` texts gives way to a wider one, at last to
     all texts. Entropy grows with length, so it is taken relative to what is usual at the text's length.
     """
-    classed = measured.withColumn("step", F.floor(F.log2(F.greatest("n_tokens", F.lit(1))))).withColumn("wide_step", F.floor(F.col("step") / 2))
+    classed = measured.withColumn("step", F.floor(4 * F.log2(F.greatest("n_tokens", F.lit(1))))).withColumn("wide_step", F.floor(F.col("step") / 4))
     classed = classed.withColumn("_entropy", F.col("token_entropy") - _usual_entropy(classed.where("not base_failed"), least_docs))
     good = classed.where("not base_failed")
     # Rounded values are few, so exact quartiles need little memory, and they don't depend on the order of the rows.
