@@ -26,10 +26,16 @@ FEATURES = ["length", "digit_share", "upper_share", "symbol_share", "transitions
             "harmless_path", "credential_near", "harmless_near", "assigned", "quoted"]
 
 
+#: Words of letters only. Letters inside longer strings, such as keys and paths, are none.
+LONE_WORDS = r"(?<![\p{L}\p{N}_+/=~-])(\p{L}{3,}+)(?![\p{N}_+/=~-])"
+
+
 def frequent_words(docs: DataFrame, text_col: str = "text", keep: int = 20_000) -> DataFrame:
-    """The ``keep`` lower-case words of three letters or more that occur most in all documents; ties by spelling."""
-    words = F.explode(F.regexp_extract_all(F.lower(F.col(text_col).cast("string")), F.lit(r"(\p{L}{3,})"), F.lit(1))).alias("word")
-    return docs.select(words).groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(keep).select("word")
+    """The ``keep`` lower-case words of three letters or more that most distinct texts hold; ties by spelling."""
+    text = F.col(text_col).cast("string")
+    words = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(LONE_WORDS), F.lit(1)))
+    texts = docs.select(F.md5(text).alias("same"), words.alias("words")).groupBy("same").agg(F.first("words").alias("words"))
+    return texts.select(F.explode("words").alias("word")).groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(keep).select("word")
 
 
 def secret_candidates(docs: DataFrame, dictionary: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -75,11 +81,11 @@ def secret_candidates(docs: DataFrame, dictionary: DataFrame, id_col: str = "doc
 def labelled_by_rule(candidates: DataFrame) -> DataFrame:
     """Candidates whose surroundings or shape settle the matter, with ``label`` 1 (a secret) or 0.
 
-    Values assigned to a credential name and keys in the format of a well-known issuer are secrets. Plain numbers, values named as digests or
-    examples, and values made of dictionary words aren't. All others are left out.
+    Values assigned to a credential name and keys in the format of a well-known issuer are secrets, whatever words they hold. Plain numbers,
+    values named as digests or examples, and other values made of dictionary words aren't. All others are left out.
     """
     named = (F.col("assigned") == 1) & (F.col("credential_near") == 1)
-    secret = (named | F.col("candidate").rlike(ISSUED_KEYS)) & (F.col("digit_share") < 1) & (F.col("dictionary_share") < 0.5)
+    secret = (named | F.col("candidate").rlike(ISSUED_KEYS)) & (F.col("digit_share") < 1)
     harmless = (F.col("digit_share") + F.col("symbol_share") >= 1) | (F.col("harmless_near") == 1) | (F.col("dictionary_share") >= 0.5) | (
         (F.col("credential_near") == 0) & (F.col("symbol_share") > 0) & (F.col("assigned") == 0))
     return candidates.withColumn("label", F.when(secret & (F.col("harmless_near") == 0), 1.0).when(harmless, 0.0)).where("label is not null")
