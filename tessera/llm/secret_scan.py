@@ -14,13 +14,18 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tessera.session import checkpoint_dir
 
 #: Names right before a value that credentials are given under.
-CREDENTIAL_NAMES = r"(?i)(secret|token|passw(or)?d|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|auth)[\w-]*\W*$"
+CREDENTIAL = r"(?i)(?:secret|token|passw(?:or)?d|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer|auth)[\w-]*"
+CREDENTIAL_NAMES = CREDENTIAL + r"\W*$"
+#: A value assigned to such a name: up to its closing quote or white space, without punctuation after it.
+ASSIGNED_VALUES = CREDENTIAL + r"""["'`\])]*\s*[=:]+>?\s*["'`]?((?<=")[^"\s]+|(?<=')[^'\s]+|(?<=`)[^`\s]+|[^\s"'`&]*[^\s"'`&,;:.(){}\[\]<>=])"""
 #: Names right before digests, ids and examples, which look like credentials.
 HARMLESS_NAMES = r"(?i)(sha-?\d*|md5|checksum|digest|commit|revision|uuid|guid|example|sample|dummy|placeholder|build|version)[\w-]*\W*$"
 #: Places where credentials are usually made up.
 HARMLESS_PATHS = r"(?i)(test|example|sample|fixture|mock|docs?/|\.lock$|\.md$)"
 #: How keys begin that well-known services issue.
 ISSUED_KEYS = r"^(AKIA|ASIA|AIza|gh[pousr]_|glpat-|xox[abpr]-|[sr]k_live_)"
+#: The same keys inside a text, with or without digits.
+ISSUED_FORMATS = r"(?<![A-Za-z0-9])((?:AKIA|ASIA)[A-Z0-9]{16}|(?:AIza|gh[pousr]_|glpat-|xox[abpr]-|[sr]k_live_)[A-Za-z0-9_-]{8,})(?![A-Za-z0-9])"
 
 FEATURES = ["length", "digit_share", "upper_share", "symbol_share", "transitions", "distinct_share", "dictionary_share",
             "harmless_path", "credential_near", "harmless_near", "assigned", "quoted"]
@@ -42,20 +47,29 @@ def secret_candidates(docs: DataFrame, dictionary: DataFrame, id_col: str = "doc
                       path_col: str = "source", least_length: int = 16) -> DataFrame:
     """One row per candidate: ``id``, the number ``word_at`` of its word, ``candidate``, ``before`` and the features.
 
-    A candidate is a run of at least ``least_length`` characters as keys and tokens have them, with a digit.
+    A candidate is a run of at least ``least_length`` characters as keys and tokens have them, with a digit; a key in
+    the format of a well-known issuer; or any value assigned to a credential name, up to white space.
     """
     def near(i: Column) -> Column:
         earlier = [F.when(i >= n, F.get("words", i - n)) for n in (3, 2, 1)]
         return F.struct(i.alias("word_at"), F.concat_ws(" ", *earlier).alias("earlier"), F.get("words", i).alias("word"))
 
     shape = rf"([A-Za-z0-9+/_.~-]{{{least_length},}}=*)"
-    numbered = F.transform("words", lambda w, i: F.when((F.length(w) >= least_length) & w.rlike("[0-9]"), i))
+    follows = lambda i: F.when(i > 0, F.get("words", i - 1)).rlike(r"[=:]>?[\"'`]?$")
+    numbered = F.transform("words", lambda w, i: F.when(
+        ((F.length(w) >= least_length) & w.rlike("[0-9]")) | w.rlike(r"[=:]>?[\"'`]?[^\s=:>\"'`]") | F.coalesce(follows(i), F.lit(False)) | w.rlike(ISSUED_FORMATS), i))
     words = docs.select(
         F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"),
         F.split(F.col(text_col).cast("string"), r"[\x20\x09-\x0D]+").alias("words"))
     hits = words.select("id", "path", F.explode(F.transform(F.array_compact(numbered), near)).alias("hit")).select("id", "path", "hit.*")
-    found = hits.select("*", F.posexplode(F.regexp_extract_all("word", F.lit(shape), F.lit(1))).alias("nth", "candidate")).where(
-        F.col("candidate").rlike("[0-9]"))
+    every = lambda text, pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
+    # Only a name right before the word is put in front of it, so that all values found lie in the word.
+    value = every(F.concat_ws(" ", F.regexp_extract("earlier", CREDENTIAL_NAMES, 0), "word"), ASSIGNED_VALUES)
+    value = F.filter(value, lambda v: F.contains("word", v))
+    others = F.array_union(F.filter(every("word", shape), lambda c: c.rlike("[0-9]")), every("word", ISSUED_FORMATS))
+    # A part of an assigned value is no candidate of its own.
+    others = F.filter(others, lambda c: ~F.exists(value, lambda v: F.contains(v, c)))
+    found = hits.select("*", F.posexplode(F.array_union(value, others)).alias("nth", "candidate"))
     c, size = F.col("candidate"), F.length("candidate")
     before = F.expr("concat_ws(' ', earlier, substring_index(word, candidate, 1))")
     featured = found.select(
@@ -69,7 +83,7 @@ def secret_candidates(docs: DataFrame, dictionary: DataFrame, id_col: str = "doc
         F.coalesce(F.col("path").rlike(HARMLESS_PATHS), F.lit(False)).cast("double").alias("harmless_path"),
         before.rlike(CREDENTIAL_NAMES).cast("double").alias("credential_near"),
         before.rlike(HARMLESS_NAMES).cast("double").alias("harmless_near"),
-        before.rlike(r"[=:]\s*[\"'`]?$").cast("double").alias("assigned"),
+        before.rlike(r"[=:]>?\s*[\"'`]?$").cast("double").alias("assigned"),
         before.rlike(r"[\"'`]$").cast("double").alias("quoted"))
     # The dictionary has a bounded number of words, so it may be sent to every task.
     runs = featured.select("candidate").distinct().select(
@@ -131,11 +145,21 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
 
 
 def redact_secrets(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", text_col: str = "text", mark: str = "[secret]") -> DataFrame:
-    """The documents with every secret of the findings replaced by ``mark``; all rows and columns stay."""
+    """The documents with every secret of the findings replaced by ``mark``; all rows and columns stay.
+
+    A secret of fewer than 16 characters may be an ordinary word elsewhere, so it is replaced only where it is assigned.
+    """
     secrets = (
         findings.where("is_secret").groupBy(F.col(id_col).alias("_id"))
         .agg(F.sort_array(F.collect_set("candidate"), asc=False).alias("_secrets"))
     )
-    redacted = F.aggregate("_secrets", F.col(text_col), lambda text, secret: F.replace(text, secret, F.lit(mark)))
+    literal = lambda secret: F.concat(F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    plain = mark.replace("\\", r"\\").replace("$", r"\$")
+
+    def hide(text: Column, secret: Column) -> Column:
+        assigned = F.concat(F.lit(r"([=:]>?\s*[\"'`]?)"), literal(secret), F.lit(r"(?![A-Za-z0-9])"))
+        return F.when(F.length(secret) >= 16, F.replace(text, secret, F.lit(mark))).otherwise(F.regexp_replace(text, assigned, F.lit("$1" + plain)))
+
+    redacted = F.aggregate("_secrets", F.col(text_col).cast("string"), hide)
     return docs.join(secrets, docs[id_col] == secrets["_id"], "left").withColumn(
         text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(redacted)).drop("_id", "_secrets")
