@@ -26,9 +26,11 @@ HARMLESS_PATHS = r"(?i)(test|example|sample|fixture|mock|docs?/|\.lock$|\.md$)"
 ISSUED_KEYS = r"^(AKIA|ASIA|AIza|gh[pousr]_|glpat-|xox[abpr]-|[sr]k_live_)"
 #: The same keys inside a text, with or without digits.
 ISSUED_FORMATS = r"(?<![A-Za-z0-9])((?:AKIA|ASIA)[A-Z0-9]{16}|(?:AIza|gh[pousr]_|glpat-|xox[abpr]-|[sr]k_live_)[A-Za-z0-9_-]{8,})(?![A-Za-z0-9])"
+#: What lies between the first and the last line of a private key.
+PRIVATE_KEYS = r"(?s)-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(.*?)-----END [A-Z ]*PRIVATE KEY"
 
 FEATURES = ["length", "digit_share", "upper_share", "symbol_share", "transitions", "distinct_share", "dictionary_share",
-            "harmless_path", "credential_near", "harmless_near", "assigned", "quoted"]
+            "harmless_path", "credential_near", "harmless_near", "assigned", "quoted", "in_private_key"]
 
 
 #: Words of letters only. Letters inside longer strings, such as keys and paths, are none.
@@ -48,7 +50,8 @@ def secret_candidates(docs: DataFrame, dictionary: DataFrame, id_col: str = "doc
     """One row per candidate: ``id``, the number ``word_at`` of its word, ``candidate``, ``before`` and the features.
 
     A candidate is a run of at least ``least_length`` characters as keys and tokens have them, with a digit; a key in
-    the format of a well-known issuer; or any value assigned to a credential name, up to white space.
+    the format of a well-known issuer; any value assigned to a credential name, up to white space; or a base64 line of
+    a private key, of any length.
     """
     def near(i: Column) -> Column:
         earlier = [F.when(i >= n, F.get("words", i - n)) for n in (3, 2, 1)]
@@ -57,11 +60,16 @@ def secret_candidates(docs: DataFrame, dictionary: DataFrame, id_col: str = "doc
     shape = rf"([A-Za-z0-9+/_.~-]{{{least_length},}}=*)"
     follows = lambda i: F.when(i > 0, F.get("words", i - 1)).rlike(r"[=:]>?[\"'`]?$")
     numbered = F.transform("words", lambda w, i: F.when(
-        ((F.length(w) >= least_length) & w.rlike("[0-9]")) | w.rlike(r"[=:]>?[\"'`]?[^\s=:>\"'`]") | F.coalesce(follows(i), F.lit(False)) | w.rlike(ISSUED_FORMATS), i))
+        ((F.length(w) >= least_length) & w.rlike("[0-9]")) | w.rlike(r"[=:]>?[\"'`]?[^\s=:>\"'`]") | F.coalesce(follows(i), F.lit(False)) | w.rlike(ISSUED_FORMATS)
+        | F.array_contains("key_lines", w), i))
+    text = F.col(text_col).cast("string")
+    # In source code, line ends may be written as \n.
+    keys = F.when(F.contains(text, F.lit("PRIVATE KEY")), F.regexp_extract_all(text, F.lit(PRIVATE_KEYS), F.lit(1)))
+    lines = F.filter(F.split(F.array_join(keys, "\n"), r"(?:[\x20\x09-\x0D]|\\[rn])+"), lambda x: x.rlike("^[A-Za-z0-9+/]+=*$"))
     words = docs.select(
         F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"),
-        F.split(F.col(text_col).cast("string"), r"[\x20\x09-\x0D]+").alias("words"))
-    hits = words.select("id", "path", F.explode(F.transform(F.array_compact(numbered), near)).alias("hit")).select("id", "path", "hit.*")
+        F.split(text, r"[\x20\x09-\x0D]+").alias("words"), F.coalesce(lines, F.array().cast("array<string>")).alias("key_lines"))
+    hits = words.select("id", "path", "key_lines", F.explode(F.transform(F.array_compact(numbered), near)).alias("hit")).select("id", "path", "key_lines", "hit.*")
     every = lambda text, pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
     # Only a name right before the word is put in front of it, so that all values found lie in the word.
     value = every(F.concat_ws(" ", F.regexp_extract("earlier", CREDENTIAL_NAMES, 0), "word"), ASSIGNED_VALUES)
@@ -69,7 +77,10 @@ def secret_candidates(docs: DataFrame, dictionary: DataFrame, id_col: str = "doc
     others = F.array_union(F.filter(every("word", shape), lambda c: c.rlike("[0-9]")), every("word", ISSUED_FORMATS))
     # A part of an assigned value is no candidate of its own.
     others = F.filter(others, lambda c: ~F.exists(value, lambda v: F.contains(v, c)))
-    found = hits.select("*", F.posexplode(F.array_union(value, others)).alias("nth", "candidate"))
+    # A word may hold a whole key whose line ends are written out.
+    own_lines = F.filter("key_lines", lambda x: (x == F.col("word")) | ((F.length(x) >= least_length) & F.contains("word", x)))
+    others = F.filter(others, lambda c: ~F.exists(own_lines, lambda x: F.contains(c, x)))
+    found = hits.select("*", F.posexplode(F.array_union(F.array_union(own_lines, value), others)).alias("nth", "candidate"))
     c, size = F.col("candidate"), F.length("candidate")
     before = F.expr("concat_ws(' ', earlier, substring_index(word, candidate, 1))")
     featured = found.select(
@@ -84,7 +95,8 @@ def secret_candidates(docs: DataFrame, dictionary: DataFrame, id_col: str = "doc
         before.rlike(CREDENTIAL_NAMES).cast("double").alias("credential_near"),
         before.rlike(HARMLESS_NAMES).cast("double").alias("harmless_near"),
         before.rlike(r"[=:]>?\s*[\"'`]?$").cast("double").alias("assigned"),
-        before.rlike(r"[\"'`]$").cast("double").alias("quoted"))
+        before.rlike(r"[\"'`]$").cast("double").alias("quoted"),
+        F.array_contains("key_lines", c).cast("double").alias("in_private_key"))
     # The dictionary has a bounded number of words, so it may be sent to every task.
     runs = featured.select("candidate").distinct().select(
         "candidate", F.explode(F.regexp_extract_all(F.lower("candidate"), F.lit("([a-z]{3,})"), F.lit(1))).alias("word"))
@@ -95,14 +107,15 @@ def secret_candidates(docs: DataFrame, dictionary: DataFrame, id_col: str = "doc
 def labelled_by_rule(candidates: DataFrame) -> DataFrame:
     """Candidates whose surroundings or shape settle the matter, with ``label`` 1 (a secret) or 0.
 
-    Values assigned to a credential name and keys in the format of a well-known issuer are secrets, whatever words they hold. Plain numbers,
-    values named as digests or examples, and other values made of dictionary words aren't. All others are left out.
+    Lines of private keys, values assigned to a credential name and keys in the format of a well-known issuer are secrets, whatever words they hold. Plain numbers,
+    values named as digests or examples, and other values made of dictionary words aren't, nor are unnamed paths and
+    the like, which seldom change between digits, small and capital letters. All others are left out.
     """
     named = (F.col("assigned") == 1) & (F.col("credential_near") == 1)
     secret = (named | F.col("candidate").rlike(ISSUED_KEYS)) & (F.col("digit_share") < 1)
     harmless = (F.col("digit_share") + F.col("symbol_share") >= 1) | (F.col("harmless_near") == 1) | (F.col("dictionary_share") >= 0.5) | (
-        (F.col("credential_near") == 0) & (F.col("symbol_share") > 0) & (F.col("assigned") == 0))
-    return candidates.withColumn("label", F.when(secret & (F.col("harmless_near") == 0), 1.0).when(harmless, 0.0)).where("label is not null")
+        (F.col("credential_near") == 0) & (F.col("symbol_share") > 0) & (F.col("assigned") == 0) & (F.col("transitions") < 0.35))
+    return candidates.withColumn("label", F.when((F.col("in_private_key") == 1) | (secret & (F.col("harmless_near") == 0)), 1.0).when(harmless, 0.0)).where("label is not null")
 
 
 def fit_secret_filter(labelled: DataFrame, most_rows: int = 20_000, trees: int = 40, depth: int = 8, seed: int = 1) -> PipelineModel | None:
@@ -127,7 +140,8 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
 
     ``labelled`` holds reviewed findings, as ``secret_candidates`` gives them, with a ``label``. Without
     it, the candidates that rules settle are the training data, and the forest decides on all. If these show
-    one label only, there is nothing to learn from: the probability is null, and the rules decide.
+    one label only, there is nothing to learn from: the probability is null, and the rules decide. Lines of a private
+    key are secrets in any case.
 
     Null and empty texts have no candidates. Repeated rows give repeated findings once per position.
     A null path is no evidence. Other columns are ignored.
@@ -141,13 +155,15 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, id_col: str
     else:
         scored = candidates.withColumn("probability", F.lit(None).cast("double"))
         verdict = (F.col("assigned") == 1) & (F.col("credential_near") == 1)
+    verdict = verdict | (F.col("in_private_key") == 1)
     return scored.select(F.col("id").alias(id_col), "word_at", "candidate", "probability", verdict.alias("is_secret"))
 
 
 def redact_secrets(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", text_col: str = "text", mark: str = "[secret]") -> DataFrame:
     """The documents with every secret of the findings replaced by ``mark``; all rows and columns stay.
 
-    A secret of fewer than 16 characters may be an ordinary word elsewhere, so it is replaced only where it is assigned.
+    A secret of fewer than 16 characters may be an ordinary word elsewhere, so it is replaced only where it is assigned
+    or fills a line.
     """
     secrets = (
         findings.where("is_secret").groupBy(F.col(id_col).alias("_id"))
@@ -157,7 +173,7 @@ def redact_secrets(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id",
     plain = mark.replace("\\", r"\\").replace("$", r"\$")
 
     def hide(text: Column, secret: Column) -> Column:
-        assigned = F.concat(F.lit(r"([=:]>?\s*[\"'`]?)"), literal(secret), F.lit(r"(?![A-Za-z0-9])"))
+        assigned = F.concat(F.lit(r"([=:]>?\s*[\"'`]?|[\r\n][\x20\t]*(?=\S+\s*[\r\n]))"), literal(secret), F.lit(r"(?![A-Za-z0-9])"))
         return F.when(F.length(secret) >= 16, F.replace(text, secret, F.lit(mark))).otherwise(F.regexp_replace(text, assigned, F.lit("$1" + plain)))
 
     redacted = F.aggregate("_secrets", F.col(text_col).cast("string"), hide)
