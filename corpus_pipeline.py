@@ -30,15 +30,17 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose runs of five words are at least 80 % alike."""
-    return _only(docs, near_duplicates(docs))
+    """One document of each group whose runs of five words are at least 80 % alike, and one row per id and text."""
+    kept = _only(docs, near_duplicates(docs)).withColumn("_text", F.md5("text"))
+    return kept.dropDuplicates(["doc_id", "_text"]).drop("_text")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the 50-word passages that an earlier one holds; those left empty go."""
-    left = remove_repeated_passages(docs).where("n_removed > 0").select(F.col("doc_id"), F.col("text").alias("_left"))
-    joined = docs.join(left, "doc_id", "left").withColumn("text", F.coalesce("_left", "text")).withColumn("n_chars", F.length("text").cast("long"))
-    return joined.where("_left is null or trim(text) <> ''").select(docs.columns)
+    left = remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", F.col("text_md5").alias("_text"), F.col("text").alias("_left"))
+    joined = docs.withColumn("_text", F.md5("text")).join(left.dropDuplicates(["doc_id", "_text"]), ["doc_id", "_text"], "left")
+    cut = joined.withColumn("text", F.coalesce("_left", "text")).withColumn("n_chars", F.length("text").cast("long"))
+    return cut.where("_left is null or trim(text) <> ''").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

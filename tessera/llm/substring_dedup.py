@@ -98,7 +98,7 @@ def _cut(chunk: pa.RecordBatch, window: int) -> dict:
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50) -> DataFrame:
-    """One row per document: its id, ``n_words``, ``n_removed``, the ``text`` left, and the ``removed`` word intervals.
+    """One row per document: its id, the ``text_md5`` of its whole text, ``n_words``, ``n_removed``, the ``text`` left, and the ``removed`` word intervals.
 
     A word goes if it lies in a window of ``window`` successive words that also starts in a document
     with a smaller id. Windows are judged on the input, so nothing depends on what else is removed.
@@ -149,10 +149,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch, "body"):
-                yield pa.record_batch({"id": chunk.column("id")} | _cut(chunk, window))
+                yield pa.record_batch({"id": chunk.column("id"), "text_md5": chunk.column("text_md5")} | _cut(chunk, window))
 
     marked = known.join(marks.select("id", "copy").join(starts, "id", "left").dropDuplicates(["id"]), "id")
     unknown = docs.where("id is null").select("id", "body", F.lit(None).cast("boolean").alias("copy"), F.lit(None).cast("array<int>").alias("starts"))
-    return marked.unionByName(unknown).mapInArrow(
-        cut, f"id {id_type}, n_words long, n_removed long, text string, removed array<struct<start: bigint, stop: bigint>>",
+    return marked.unionByName(unknown).withColumn("text_md5", F.md5("body")).mapInArrow(
+        cut, f"id {id_type}, text_md5 string, n_words long, n_removed long, text string, removed array<struct<start: bigint, stop: bigint>>",
     ).withColumnRenamed("id", id_col)
