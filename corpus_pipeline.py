@@ -19,18 +19,24 @@ from tessera.llm.substring_dedup import remove_repeated_passages
 from tessera.session import checkpoint_dir
 
 
-def _only(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose id a verdict keeps."""
-    return docs.join(verdicts.where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+def _only(docs: DataFrame, verdicts: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents whose key a verdict keeps; a null key is a key like others."""
+    kept = verdicts.where("kept").select(F.col(key).alias("_kept")).distinct()
+    return docs.join(kept, F.col(key).eqNullSafe(F.col("_kept")), "left_semi")
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that read like prose of their language; all others go."""
-    return _only(docs, quality_verdicts(docs, default_tokenizer("piece_bpe_32k.model")))
+    """Documents that read like prose of their language; all others go. Rows without an id are judged like others."""
+    # The verdict follows from language and text, so rows that agree in these and the id may share it.
+    keyed = docs.withColumn("_key", F.md5(F.concat_ws("\0", F.col("doc_id").cast("string"), "lang", "text")))
+    return _only(keyed, quality_verdicts(keyed, default_tokenizer("piece_bpe_32k.model"), id_col="_key"), "_key").drop("_key")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose runs of five words are at least 80 % alike, and one row per id and text."""
+    """One document of each group whose runs of five words are at least 80 % alike, and one row per id and text.
+
+    Of rows without an id, only exact copies of each other go.
+    """
     kept = _only(docs, near_duplicates(docs)).withColumn("_text", F.md5("text"))
     return kept.dropDuplicates(["doc_id", "_text"]).drop("_text")
 

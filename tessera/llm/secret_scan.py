@@ -177,5 +177,5 @@ def redact_secrets(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id",
         return F.when(F.length(secret) >= 16, F.replace(text, secret, F.lit(mark))).otherwise(F.regexp_replace(text, assigned, F.lit("$1" + plain)))
 
     redacted = F.aggregate("_secrets", F.col(text_col).cast("string"), hide)
-    return docs.join(secrets, docs[id_col] == secrets["_id"], "left").withColumn(
+    return docs.join(secrets, docs[id_col].eqNullSafe(secrets["_id"]), "left").withColumn(
         text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(redacted)).drop("_id", "_secrets")
