@@ -29,6 +29,17 @@ BRACKET_LIMIT = 200_000
 NARROW_BUCKETS = 1024
 
 
+def bit_words(flags: Sequence[Column]) -> list[Column]:
+    """Boolean columns as bits of as few positive BIGINTs as hold them, 62 to each."""
+    words = []
+    for start in range(0, len(flags), 62):
+        word = F.lit(0).cast("bigint")
+        for i, flag in enumerate(flags[start:start + 62]):
+            word = word + F.when(flag, F.lit(1 << i)).otherwise(0)
+        words.append(word)
+    return words
+
+
 def order_ranks(n: int, probs: Sequence[float]) -> list[tuple[int, int, float]]:
     """For each probability the (lower rank, upper rank, weight) of linear interpolation."""
     out = []
@@ -52,8 +63,14 @@ def exact_quantiles(df: DataFrame, series: Mapping[str, Column], probs: Sequence
         return {}
     exprs = {lab: series[lab].cast("double") for lab in labels}
     base = df.select(*[exprs[lab].alias(f"v{i}") for i, lab in enumerate(labels)])
-    counts = base.agg(*[F.count(f"v{i}").alias(f"n{i}") for i in range(len(labels))]).first()
+    # infinities are counted here and left out of the search, whose ranges must be finite
+    infinite = [F.col(f"v{i}") == F.lit(sign * math.inf) for sign in (-1, 1) for i in range(len(labels))]
+    counts = base.agg(*[F.count(f"v{i}").alias(f"n{i}") for i in range(len(labels))],
+                      *[F.count_if(c).alias(f"i{k}") for k, c in enumerate(infinite)]).first()
     ns = {lab: int(counts[f"n{i}"]) for i, lab in enumerate(labels)}
+    lows = [int(counts[f"i{i}"]) for i in range(len(labels))]
+    finite = {lab: ns[lab] - lows[i] - int(counts[f"i{len(labels) + i}"]) for i, lab in enumerate(labels)}
+    base = base.select(*[F.when(F.abs(f"v{i}") != math.inf, F.col(f"v{i}")).alias(f"v{i}") for i in range(len(labels))])
 
     # wanted order statistics: (label index, rank)
     wanted: dict[tuple[int, int], float | None] = {}
@@ -67,8 +84,11 @@ def exact_quantiles(df: DataFrame, series: Mapping[str, Column], probs: Sequence
             wanted[(i, lo)] = None
             wanted[(i, hi)] = None
 
-    if wanted:
-        _select_order_statistics(base, ns, labels, wanted)
+    search = {(i, rank - lows[i]): None for i, rank in wanted if 0 <= rank - lows[i] < finite[labels[i]]}
+    if search:
+        _select_order_statistics(base, finite, labels, search)
+    for i, rank in wanted:
+        wanted[i, rank] = search.get((i, rank - lows[i]), -math.inf if rank < lows[i] else math.inf)
 
     out: dict[str, list[float | None]] = {}
     for i, lab in enumerate(labels):
@@ -78,7 +98,7 @@ def exact_quantiles(df: DataFrame, series: Mapping[str, Column], probs: Sequence
         vals = []
         for lo, hi, w in plan[lab]:
             a, b = wanted[(i, lo)], wanted[(i, hi)]
-            vals.append(a + (b - a) * w if w else a)
+            vals.append(a + (b - a) * w if w and a != b else a)
         out[lab] = vals
     return out
 

@@ -6,26 +6,31 @@ projection, and each returns its decision table so callers can report it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.stats import exact_median
+from tessera.functions.stats import bit_words, exact_median
 from tessera.functions.text import (
     MISSING_TOKENS,
     col_of,
+    is_finite,
     is_number,
     null_if_tokens,
     to_number,
 )
 from tessera.operators.profile import value_counts
-from tessera.session import checkpoint_dir
 
 UNKNOWN_TEXT = "unknown"
 
+#: Combinations of missing columns that chained imputation keeps sums for.
+MAX_PATTERNS = 20_000
+
 
 def coerce_decisions(df: DataFrame, protect: Sequence[str] = ()) -> DataFrame:
     """Per text column: present and numeric counts, and whether it becomes DOUBLE.
@@ -163,81 +168,92 @@ def approx_fill_values(df: DataFrame, columns: Sequence[str], accuracy: int = 10
 
 
 def impute_iterative(df: DataFrame, columns: Sequence[str] | None = None, max_rounds: int = 10,
-                     tol: float = 1e-3, ridge: float = 1e-6, checkpoint: bool = True) -> tuple[DataFrame, list[dict]]:
+                     tol: float = 1e-3, ridge: float = 1e-6) -> tuple[DataFrame, list[dict]]:
     """Chained-regression imputation of numeric gaps.
 
-    Start from column means; each round regresses every column with gaps on all other
-    numeric columns (linear, with intercept and a tiny ridge for stability) over the rows
-    where it is observed, and replaces its gaps by the prediction. All regressions of a
-    round come from one aggregate of masked Gram matrices, so a round is one pass. Stops
-    when the largest change of an imputed value falls below ``tol`` times the largest
-    observed magnitude, or after ``max_rounds``. Text columns are untouched.
-    """
-    import numpy as np
+    Gaps start at their column's mean. Each round takes the columns with gaps in turn, those with the fewest
+    first, regresses the column on all others over the rows that have it, and fills its gaps by the prediction;
+    the next column already uses the values just filled. Rounds end when no column's gaps move by ``tol`` of its
+    standard deviation (root mean square), or after ``max_rounds``. Text columns are untouched.
 
+    Rows that miss the same columns share one rule: each of their gaps is a linear function of what they have. One
+    scan sums the products of their present values per such pattern; the chain then runs on these sums, and the
+    final rules fill the table in one projection. Columns without any value stay empty. Infinite values count as
+    gaps in the regressions and stay in the table. A fill of a whole-number column is rounded.
+
+    Returns the filled table and, per round, the largest move and the coefficients on standardised values.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
-    cols = list(columns or [c for c in df.columns if isinstance(types[c], T.NumericType)])
-    p = len(cols)
-    miss_flags = [F.when(_missing_value(c, types[c]), 1).otherwise(0).alias(f"_miss{i}") for i, c in enumerate(cols)]
-    base = df.select("*", *miss_flags)
-    st = base.agg(*[F.avg(F.when(F.col(f"_miss{i}") == 0, col_of(c).cast("double"))).alias(f"a{i}") for i, c in enumerate(cols)],
-                  *[F.max(F.when(F.col(f"_miss{i}") == 0, F.abs(col_of(c).cast("double")))).alias(f"x{i}") for i, c in enumerate(cols)],
-                  *[F.sum(f"_miss{i}").alias(f"g{i}") for i in range(p)]).first()
-    means = [st[f"a{i}"] or 0.0 for i in range(p)]
-    scale = max([st[f"x{i}"] or 0.0 for i in range(p)] + [1e-12])
-    gap_cols = [i for i in range(p) if st[f"g{i}"]]
-    work = base.select(*[c for c in base.columns if c not in cols],
-                       *[F.when(F.col(f"_miss{i}") == 1, F.lit(means[i])).otherwise(col_of(c).cast("double")).alias(c)
-                         for i, c in enumerate(cols)])
+    candidates = list(columns or [c for c in df.columns if isinstance(types[c], T.NumericType)])
+    value = {c: col_of(c).cast("double") for c in candidates}
+    present = {c: F.when(is_finite(value[c]), value[c]) for c in candidates}
+    st = df.agg(*[f(present[c]).alias(f"{k}{i}") for i, c in enumerate(candidates)
+                  for k, f in (("n", F.count), ("a", F.avg), ("s", F.stddev_pop))]).first()
+    known = [(c, st[f"a{i}"], st[f"s{i}"] or 1.0) for i, c in enumerate(candidates) if st[f"n{i}"]]
+    cols, p = [c for c, *_ in known], len(known)
+    if not cols:
+        return df, []
+    scaled = [F.coalesce((present[c] - F.lit(mean)) / F.lit(sd), F.lit(0.0)) for c, mean, sd in known]
+    words = [w.alias(f"_w{k}") for k, w in enumerate(bit_words([present[c].isNull() for c in cols]))]
+    terms = [F.lit(1.0), *(F.col(f"_z{i}") for i in range(p))]
+    upper = [(a, b) for a in range(p + 1) for b in range(a, p + 1)]
+    found = df.select(*words, *[z.alias(f"_z{i}") for i, z in enumerate(scaled)]).groupBy(*[f"_w{k}" for k in range(len(words))]).agg(
+        *[F.sum(terms[a] * terms[b]).alias(f"s{a}_{b}") for a, b in upper]).limit(MAX_PATTERNS + 1).collect()
+    if len(found) > MAX_PATTERNS:
+        raise ValueError(f"more than {MAX_PATTERNS} combinations of missing columns; impute fewer columns together")
+
+    patterns = []  # (words, absent columns, sums of products, rule of every term over the present ones)
+    for row in sorted(found, key=lambda r: tuple(r[f"_w{k}"] for k in range(len(words)))):
+        absent = [i for i in range(p) if row[f"_w{i // 62}"] >> i % 62 & 1]
+        sums = np.zeros((p + 1, p + 1))
+        for a, b in upper:
+            sums[a, b] = sums[b, a] = row[f"s{a}_{b}"]
+        rule = np.eye(p + 1)
+        rule[[i + 1 for i in absent]] = 0.0
+        patterns.append(([row[f"_w{k}"] for k in range(len(words))], absent, sums, rule))
+    gaps = {j: sum(s[0, 0] for _, absent, s, _ in patterns if j in absent) for j in range(p)}
     history = []
-    for rnd in range(1, max_rounds + 1):
-        if not gap_cols:
+    for number in range(1, max_rounds + 1):
+        moves, coefficients = [0.0], {}
+        for j in sorted((j for j in gaps if gaps[j]), key=lambda j: (gaps[j], j)):
+            others = [k for k in range(p + 1) if k != j + 1]
+            total = sum(rule @ sums @ rule.T for _, absent, sums, rule in patterns if j not in absent)
+            penalty = ridge * total[0, 0] * np.diag([0.0] + [1.0] * (p - 1))
+            beta = np.linalg.lstsq(total[np.ix_(others, others)] + penalty, total[others, j + 1], rcond=None)[0]
+            moved = 0.0
+            for _, absent, sums, rule in patterns:
+                if j in absent:
+                    new = beta @ rule[others]
+                    moved += (new - rule[j + 1]) @ sums @ (new - rule[j + 1])
+                    rule[j + 1] = new
+            moves.append(math.sqrt(max(0.0, moved) / gaps[j]))
+            coefficients[cols[j]] = beta.tolist()
+        if not coefficients:
             break
-        xs = [F.lit(1.0)] + [col_of(c) for c in cols]
-        aggs = []
-        for j in gap_cols:
-            obs = F.col(f"_miss{j}") == 0
-            for a in range(p + 1):
-                for b in range(a, p + 1):
-                    aggs.append(F.sum(F.when(obs, xs[a] * xs[b])).alias(f"G{j}_{a}_{b}"))
-        g = work.agg(*aggs).first()
-        new_exprs = {}
-        coefs = {}
-        for j in gap_cols:
-            m = np.zeros((p + 1, p + 1))
-            for a in range(p + 1):
-                for b in range(a, p + 1):
-                    m[a, b] = m[b, a] = g[f"G{j}_{a}_{b}"] or 0.0
-            idx = [k for k in range(p + 1) if k != j + 1]  # predictors: intercept + others
-            xtx = m[np.ix_(idx, idx)] + ridge * np.eye(len(idx)) * max(1.0, np.trace(m) / (p + 1))
-            xty = m[idx, j + 1]
-            beta = np.linalg.solve(xtx, xty)
-            coefs[j] = beta
-            pred = F.lit(float(beta[0]))
-            for coef, k in zip(beta[1:], idx[1:]):
-                pred = pred + F.lit(float(coef)) * col_of(cols[k - 1])
-            new_exprs[cols[j]] = F.when(F.col(f"_miss{j}") == 1, pred).otherwise(col_of(cols[j]))
-        updated = work.select(*[new_exprs.get(c, col_of(c)).alias(c) for c in work.columns])
-        diff = work.agg(*[F.max(F.when(F.col(f"_miss{j}") == 1, F.abs(new_exprs[cols[j]] - col_of(cols[j]))))
-                          .alias(f"d{j}") for j in gap_cols]).first()
-        change = max([diff[f"d{j}"] or 0.0 for j in gap_cols])
-        work = _cut_lineage(updated) if checkpoint else updated.persist()
-        history.append({"round": rnd, "max_change": change, "coefficients": {cols[j]: coefs[j].tolist() for j in gap_cols}})
-        if change < tol * scale:
+        history.append({"round": number, "max_change": max(moves), "coefficients": coefficients})
+        if max(moves) < tol:
             break
-    out = work.select(*[c if c not in cols else F.col(c).cast(types[c]).alias(c) for c in df.columns])
-    return out, history
-
-
-def _cut_lineage(df: DataFrame) -> DataFrame:
-    """Checkpoint into the session's shared checkpoint folder; without one, cache and materialise."""
-    try:
-        checkpoint_dir(df.sparkSession)
-    except RuntimeError:
-        out = df.persist()
-        out.count()
-        return out
-    return df.checkpoint()
+    if not history:
+        return df, history
+
+    filled = [j for j in gaps if gaps[j]]
+    schema = ", ".join([f"_w{k} bigint" for k in range(len(words))] + [f"_rule{j} array<double>" for j in filled])
+    rules = df.sparkSession.createDataFrame(
+        [(*key, *(rule[j + 1].tolist() if j in absent else None for j in filled)) for key, absent, _, rule in patterns], schema)
+    joined = df.select("*", *words).join(F.broadcast(rules), [f"_w{k}" for k in range(len(words))], "left")  # MAX_PATTERNS rows at most
+    out = []
+    for c in df.columns:
+        if c not in cols or (j := cols.index(c)) not in filled:
+            out.append(col_of(c))
+            continue
+        fill = F.col(f"_rule{j}")[0]
+        for i in range(p):
+            if i != j:
+                fill = fill + F.col(f"_rule{j}")[i + 1] * scaled[i]
+        fill = F.lit(known[j][1]) + F.lit(known[j][2]) * fill
+        fill = F.round(fill) if isinstance(types[c], T.IntegralType) else fill
+        out.append(F.when(_missing_value(c, types[c]), fill.cast(types[c])).otherwise(col_of(c)).alias(c))
+    return joined.select(*out), history
 
 
 def deduplicate(df: DataFrame, subset: Sequence[str] | None = None, order_by: str | None = None) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.stats import cumulative_by_value, exact_quantiles
-from tessera.functions.text import col_of
+from tessera.functions.stats import bit_words, cumulative_by_value, exact_quantiles
+from tessera.functions.text import CSV_NA_TOKENS, col_of
 
 # Approximate distinct counts at or below this size are replaced by exact counts.
 EXACT_DISTINCT_BELOW = 2_000
@@ -297,3 +297,33 @@ def profile_source(df: DataFrame, name: str, minimal: bool = True) -> dict[str,
         if len(num) >= 2 or len(txt) >= 2:
             out["correlations"] = profile_correlations(df, num if len(num) >= 2 else [], txt if len(txt) >= 2 else [])
     return {k: v.select(F.lit(name).alias("source"), "*") for k, v in out.items()}
+
+
+def missingness_correlations(df: DataFrame, source: str, tokens: Sequence[str] = ("", *CSV_NA_TOKENS)) -> DataFrame:
+    """Which columns go missing together: ``(source, column_a, column_b, n_both, correlation)``.
+
+    Missing is NULL, NaN, or text that equals one of ``tokens``. Rows are counted by their set of
+    missing columns, kept as bits, in one scan; every pair is then summed from those few sets. Pairs
+    are in name order. Columns that are never or always missing are left out, as they can't correlate.
+    """
+    names = sorted(df.columns)
+    types = {f.name: f.dataType for f in df.schema.fields}
+
+    def missing(c):
+        col = col_of(c)
+        if isinstance(types[c], T.StringType):
+            return col.isNull() | col.isin(list(tokens))
+        return col.isNull() | F.isnan(col) if isinstance(types[c], (T.DoubleType, T.FloatType)) else col.isNull()
+
+    sets = df.groupBy(*[w.alias(f"w{k}") for k, w in enumerate(bit_words([missing(c) for c in names]))]).count()
+    absent = F.filter(F.array(*[F.when(F.col(f"w{i // 62}").bitwiseAND(F.lit(1 << i % 62)) != 0, i) for i in range(len(names))]), lambda i: i.isNotNull())
+    pairs = sets.select("count", absent.alias("a")).select("count", "a", F.explode("a").alias("i")).select("count", "i", F.explode("a").alias("j"))
+    both = {(r["i"], r["j"]): r["n"] for r in pairs.where("i <= j").groupBy("i", "j").agg(F.sum("count").alias("n")).collect()}  # columns squared at most
+    n = sets.agg(F.sum("count")).first()[0] or 0
+    varying = [i for i in range(len(names)) if 0 < both.get((i, i), 0) < n]
+    rows = []
+    for at, i in enumerate(varying):
+        for j in varying[at + 1:]:
+            a, b, ab = both[i, i], both[j, j], both.get((i, j), 0)
+            rows.append((source, names[i], names[j], ab, (n * ab - a * b) / math.sqrt(a * (n - a)) / math.sqrt(b * (n - b))))
+    return df.sparkSession.createDataFrame(rows, "source string, column_a string, column_b string, n_both bigint, correlation double")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -140,6 +140,37 @@ def validate_sources(sources: Mapping[str, DataFrame], rules: Mapping[str, Sourc
                       (F.col("n_failed") == 0).alias("passed"))
 
 
+def failed_rules(df: DataFrame, rules: SourceRules, missing_tokens: Sequence[str] = MISSING_TOKENS) -> Column:
+    """The rules that a row breaks, as an array of ``(column_name, rule, value)``; empty for a good row.
+
+    A required column fails when missing, a bounded one when its value is present and is no number or
+    lies outside the inclusive range. Columns that the table lacks are a matter for ``rule_report``.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    failing = [(c, "required", _missing(c, types[c], missing_tokens)) for c in rules.required if c in types]
+    for c, (lo, hi) in rules.bounds.items():
+        if c in types:
+            unparsable, below, above = _numeric_failures(c, types[c], lo, hi)
+            failing.append((c, "bounds", ~_missing(c, types[c], missing_tokens) & (unparsable | below | above)))
+    entries = [F.when(bad, F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule"), col_of(c).cast("string").alias("value")))
+               for c, rule, bad in failing]
+    if not entries:
+        return F.array().cast("array<struct<column_name:string,rule:string,value:string>>")
+    return F.filter(F.array(*entries), lambda e: e.isNotNull())
+
+
+def split_by_rules(df: DataFrame, rules: SourceRules, path: str, missing_tokens: Sequence[str] = MISSING_TOKENS) -> tuple[DataFrame, DataFrame]:
+    """Writes a source once, good rows apart from those that break a rule; returns ``(good, set_aside)``.
+
+    Both hold whole rows, repeats included; the rows set aside have one more column, ``failed_rules``. They lie
+    in the subfolders ``passed=true`` and ``passed=false`` of ``path``, which is replaced.
+    """
+    marked = df.withColumn("failed_rules", failed_rules(df, rules, missing_tokens)).withColumn("passed", F.size("failed_rules") == 0)
+    marked.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("passed").parquet(path)
+    written = df.sparkSession.read.schema(marked.schema).parquet(path)
+    return written.where("passed").drop("passed", "failed_rules"), written.where("not passed").drop("passed")
+
+
 def raise_on_failures(report: DataFrame) -> None:
     """Fail once, listing every failing source and rule of a written report."""
     failed = report.where(~F.col("passed")).orderBy("source", "rule", "column_name").collect()

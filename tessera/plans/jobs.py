@@ -7,19 +7,25 @@ registry, lineage) write under the session's zone root.
 
 from __future__ import annotations
 
+import hashlib
 import logging
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.text import MISSING_TOKENS, RECIPE_SENTINELS, facility_key, null_if_tokens, to_number
-from tessera.operators import assemble, clean, drift, evaluate, explore, features, models, profile, validate
+from tessera.operators import assemble, clean, drift, evaluate, explore, features, models, penalised, profile, validate
 from tessera.operators import score as scoring
 from tessera.plans import recipes as R
 from tessera.session import zone_path
 from tessera.sources import files, landing, snapshots
+from tessera.streaming.landing import ingest_stream
+from tessera.streaming.latency import latency_stream, read_latency
+from tessera.streaming.scoring import score_stream
 
 log = logging.getLogger(__name__)
 
@@ -133,6 +139,18 @@ def validate_raw_sources(spark: SparkSession, folder: str, fail: bool = False) -
     return report
 
 
+def quarantine_bad_rows(spark: SparkSession, folder: str, run_id: str = "quarantine") -> DataFrame:
+    """Every source written as good rows and rows that break a rule; one row per failing line and column."""
+    def one(s):
+        rules = R.HOSPITAL_RULES[s]
+        _, set_aside = validate.split_by_rules(_t(spark, folder, s), rules, zone_path(spark, "interim", "validated", s, f"run_id={run_id}"))
+        failures = set_aside.select("line_no", F.explode("failed_rules").alias("f")).select("line_no", "f.*")
+        return failures.groupBy("line_no", "column_name").agg(
+            F.min("rule").alias("rule"), F.min("value").alias("value"), F.count("*").alias("n_rows")).select(F.lit(s).alias("source"), "*")
+
+    return reduce(DataFrame.unionByName, _each_source(one, list(R.HOSPITAL_RULES)))
+
+
 def check_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return validate.check_feature_matrix(_t(spark, folder, "gene_expression"), R.GENE_TARGET, 100)
 
@@ -173,6 +191,12 @@ def profile_correlations(spark: SparkSession, folder: str) -> DataFrame:
                                         ["tissue", "chromosome", "batch"])
 
 
+def missingness_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of each raw source go missing together."""
+    return reduce(DataFrame.unionByName, _each_source(
+        lambda s: profile.missingness_correlations(_t(spark, folder, s), s), list(R.HOSPITAL_SOURCES)))
+
+
 def profile_raw_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Column profiles of the six raw sources; all other reports are written to the reports zone.
 
@@ -449,6 +473,12 @@ def fit_elastic_net(spark: SparkSession, folder: str) -> DataFrame:
                                                        {"alpha": 0.01, "l1_ratio": 0.5, "max_iter": 2000}))
 
 
+def tune_lasso_penalty(spark: SparkSession, folder: str, alphas: Sequence[float] = (0.001, 0.1, 1.0), folds: int = 5) -> DataFrame:
+    """Cross-validated error of the gene table's lasso model per penalty, and the best penalty."""
+    fold = F.pmod("measurement_id", F.lit(folds))
+    return penalised.tune_penalty(_gene(spark, folder), R.GENE_PREDICTORS, R.GENE_TARGET, fold, alphas)
+
+
 def _fit_tree(spark, folder, spec) -> DataFrame:
     m = features.train_test_split(_gene(spark, folder), "measurement_id", 0.8, 42)
     _, preds = models.train_models([spec], m, list(R.GENE_PREDICTORS), R.GENE_TARGET, "measurement_id")
@@ -511,6 +541,11 @@ def bootstrap_rmse_ci(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate.bootstrap_rmse_ci(_preds(spark, folder))
 
 
+def compare_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's test error against its previous run and its best run so far."""
+    return evaluate.compare_runs(_preds(spark, folder))
+
+
 def baseline_lift(spark: SparkSession, folder: str) -> DataFrame:
     return evaluate.baseline_lift(_preds(spark, folder))
 
@@ -582,6 +617,17 @@ def kmeans_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def kmeans_assignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every gene measurement with its cluster, for the number of clusters that the sweep finds best."""
+    m, cols = _scaled_gene(spark, folder)
+    m = m.persist()
+    _, info = explore.kmeans_sweep(m, cols, 10, 10, 42, key="measurement_id")
+    if info["best_k"] is None:
+        return _frame(spark, [], "measurement_id bigint, k int, cluster int, distance double")
+    found = explore.assign_clusters(m.select("measurement_id", *cols), cols, info["centers"][info["best_k"]], distance="distance")
+    return found.select("measurement_id", F.lit(info["best_k"]).alias("k"), F.col("_c").cast("int").alias("cluster"), "distance")
+
+
 def silhouette_score(spark: SparkSession, folder: str) -> DataFrame:
     m, cols = _scaled_gene(spark, folder)
     sil = explore.silhouette_by_label(m.select(F.col("measurement_id").alias("_pid"), *cols, "tissue"), cols, "tissue")
@@ -831,18 +877,31 @@ def run_gene_recipe(spark: SparkSession, folder: str, run_id: str = "gene") -> D
 
 # ------------------------------------------------------------------ streaming
 
+def _stream_folder(spark, kind: str, source: str) -> str:
+    """Output and checkpoint of a stream belong to one source, so that no other input's rows come along."""
+    return zone_path(spark, "stream", kind, hashlib.md5(source.encode()).hexdigest())
+
+
 def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
-    from tessera.streaming.scoring import score_stream
+    """Scores the requests that arrived since the last call, and returns all scores of this table."""
     regs = ensure_serving_models(spark, folder)
-    out = zone_path(spark, "stream", "scores")
-    score_stream(spark, f"{folder.rstrip('/')}/score_requests.parquet", regs, list(R.SERVING_FIELDS), out,
-                 zone_path(spark, "stream", "scores_checkpoint"))
-    return spark.read.parquet(out).drop("batch_id")
+    source = f"{folder.rstrip('/')}/score_requests.parquet"
+    out = _stream_folder(spark, "scores", source)
+    score_stream(spark, source, regs, list(R.SERVING_FIELDS), out + "/rows", out + "/checkpoint")
+    return spark.read.parquet(out + "/rows").drop("batch_id")
 
 
 def stream_ingest_landing(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
-    from tessera.streaming.landing import ingest_stream
-    out = zone_path(spark, "stream", "landing_manifest")
-    ingest_stream(spark, f"{folder.rstrip('/')}/landing_files.parquet", zone_path(spark, "stream", "raw"), out,
-                  zone_path(spark, "stream", "landing_checkpoint"), run_id or landing.default_run_id())
-    return spark.read.parquet(out).drop("batch_id")
+    """Lands the files that arrived since the last call, and returns the manifest of this table."""
+    source = f"{folder.rstrip('/')}/landing_files.parquet"
+    out = _stream_folder(spark, "landing", source)
+    ingest_stream(spark, source, out + "/raw", out + "/manifest", out + "/checkpoint", run_id or landing.default_run_id())
+    return spark.read.parquet(out + "/manifest").drop("batch_id")
+
+
+def score_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay of score requests per model and minute, brought up to date with the requests that arrived since the last call."""
+    source = f"{folder.rstrip('/')}/score_requests.parquet"
+    out = _stream_folder(spark, "latency", source)
+    latency_stream(spark, source, out + "/rows", out + "/checkpoint")
+    return read_latency(spark, out + "/rows")

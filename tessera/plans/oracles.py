@@ -474,6 +474,51 @@ SELECT column_name,
 FROM u GROUP BY column_name
 """
 
+MISSINGNESS_CORRELATIONS_SQL = " UNION ALL ".join(f"""
+(WITH r AS (SELECT row_number() OVER () AS _row, COLUMNS(*)::VARCHAR FROM {s}),
+m AS (SELECT _row, c FROM r UNPIVOT INCLUDE NULLS (v FOR c IN (COLUMNS(* EXCLUDE _row)))
+      WHERE v IS NULL OR v IN ('', 'NA', 'N/A', 'null', 'NaN', 'None')),
+t AS (SELECT count(*)::DOUBLE AS n FROM {s}),
+k AS (SELECT c, count(*)::DOUBLE AS k FROM m GROUP BY c),
+both_missing AS (SELECT x.c AS a, y.c AS b, count(*) AS ab FROM m x JOIN m y ON x._row = y._row AND x.c < y.c GROUP BY ALL)
+SELECT '{s}' AS source, a.c AS column_a, b.c AS column_b, coalesce(ab, 0) AS n_both,
+       (n * coalesce(ab, 0) - a.k * b.k) / sqrt(a.k * (n - a.k) * b.k * (n - b.k)) AS correlation
+FROM k a JOIN k b ON a.c < b.c CROSS JOIN t LEFT JOIN both_missing p ON p.a = a.c AND p.b = b.c
+WHERE a.k < n AND b.k < n)""" for s in ["readmissions", "survey_answers", "care_measures", "outcome_measures", "infection_measures", "facilities"])
+
+
+def _set_aside(source: str, column: str, bounds: tuple[int, int] | None = None) -> str:
+    missing = f"({column} IS NULL OR {column} IN {_MISSING})"
+    bad = f"NOT {missing} AND coalesce({num(column)} NOT BETWEEN {bounds[0]} AND {bounds[1]}, TRUE)" if bounds else missing
+    return (f"SELECT '{source}' AS source, line_no, '{column}' AS column_name, '{'bounds' if bounds else 'required'}' AS rule, "
+            f"min({column}) AS value, count(*) AS n_rows FROM {source} WHERE {bad} GROUP BY line_no")
+
+
+QUARANTINE_BAD_ROWS_SQL = " UNION ALL ".join([
+    *[_set_aside(s, "facility_id") for s in ["readmissions", "survey_answers", "care_measures", "outcome_measures", "infection_measures", "facilities"]],
+    *[_set_aside(s, "measure_id") for s in ["care_measures", "outcome_measures", "infection_measures"]],
+    _set_aside("readmissions", "measure_name"), _set_aside("survey_answers", "hcahps_question"),
+    _set_aside("readmissions", "excess_readmission_ratio", (0, 5)), _set_aside("survey_answers", "hcahps_linear_mean_value", (0, 100)),
+])
+
+COMPARE_RUNS_SQL = """
+WITH r AS (
+  SELECT recipe, run_id, model_name,
+         CASE WHEN bool_or(isnan(y_pred)) THEN 'NaN'::DOUBLE ELSE sqrt(avg(CASE WHEN NOT isnan(y_pred) THEN (y_pred - y_true) ** 2 END)) END AS test_rmse
+  FROM model_predictions WHERE split = 'test' AND y_pred IS NOT NULL GROUP BY ALL)
+SELECT a.*, p.run_id AS previous_run, p.test_rmse AS previous_rmse,
+       CASE WHEN isfinite(a.test_rmse) AND isfinite(p.test_rmse) AND p.test_rmse <> 0 THEN (a.test_rmse - p.test_rmse) / p.test_rmse END AS change,
+       (SELECT min(b.test_rmse) FROM r b WHERE b.recipe = a.recipe AND b.model_name = a.model_name AND b.run_id <= a.run_id AND isfinite(b.test_rmse)) AS best_rmse
+FROM r a LEFT JOIN r p ON p.recipe = a.recipe AND p.model_name = a.model_name
+  AND p.run_id = (SELECT max(q.run_id) FROM r q WHERE q.recipe = a.recipe AND q.model_name = a.model_name AND q.run_id < a.run_id)
+"""
+
+SCORE_LATENCY_SQL = """
+SELECT date_trunc('minute', received_at) AS window_start, model_name, count(*) AS n_requests, avg(d) AS mean_seconds,
+       quantile_cont(d, 0.95) AS p95_seconds, max(d) AS max_seconds
+FROM (SELECT *, date_diff('microsecond', sent_at, received_at) / 1e6 AS d FROM score_requests) GROUP BY ALL
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "sentinel_to_null": SENTINEL_TO_NULL_SQL,
     "check_required": CHECK_REQUIRED_SQL,
@@ -513,4 +558,8 @@ ORACLE_SQL: dict[str, str] = {
     "previous_refresh_rows": PREVIOUS_REFRESH_ROWS_SQL,
     "write_run_partition": WRITE_RUN_PARTITION_SQL,
     "write_csv_extract": WRITE_CSV_EXTRACT_SQL,
+    "missingness_correlations": MISSINGNESS_CORRELATIONS_SQL,
+    "quarantine_bad_rows": QUARANTINE_BAD_ROWS_SQL,
+    "compare_runs": COMPARE_RUNS_SQL,
+    "score_latency": SCORE_LATENCY_SQL,
 }

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources import landing
-from tessera.streaming.scoring import _folder_and_pattern
+from tessera.streaming.scoring import file_stream
 
 
 def ingest_stream(spark: SparkSession, source: str, raw_zone: str, manifest_table: str, checkpoint: str,
@@ -23,11 +23,7 @@ def ingest_stream(spark: SparkSession, source: str, raw_zone: str, manifest_tabl
             F.concat(F.lit("landing/"), F.regexp_extract("path", r"([^/]+)$", 1)).alias("file_path"),
             F.col("modificationTime").alias("modified_at"), "content")
     else:
-        folder, pattern = _folder_and_pattern(source)
-        reader = spark.readStream.schema(spark.read.parquet(source).schema)
-        if pattern:
-            reader = reader.option("pathGlobFilter", pattern)
-        stream = reader.parquet(folder)
+        stream = file_stream(spark, source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         chosen = landing.eligible_files(batch)

@@ -15,28 +15,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import score as scoring
+from tessera.session import is_folder
 
 
-def _folder_and_pattern(source: str) -> tuple[str, str | None]:
-    """A file stream watches a folder; a single-file source becomes its folder plus a name filter."""
-    if source.rstrip("/").endswith(".parquet"):
-        folder, name = source.rstrip("/").rsplit("/", 1)
-        return folder, name
-    return source, None
+def file_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table as a stream of the files that its folder holds and gets.
+
+    A source that is a single file is watched by name in its own folder.
+    """
+    schema = spark.read.parquet(source).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_folder(spark, source):
+        return reader.parquet(source)
+    folder, name = source.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def score_stream(spark: SparkSession, source: str, models: Sequence[scoring.RegisteredModel],
                  feature_fields: Sequence[str], output: str, checkpoint: str, available_now: bool = True,
                  max_files_per_trigger: int | None = None):
     """Run the scoring stream until the files present are processed (``available_now``)."""
-    folder, pattern = _folder_and_pattern(source)
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(folder)
+    stream = file_stream(spark, source, max_files_per_trigger)
     loaded = scoring.load_models(models)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

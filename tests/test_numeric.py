@@ -190,6 +190,14 @@ def test_median_of_two_hot_values(spark):
     assert got == {"v": [0.0, 0.0, 1.0], "w": [7.0, 7.0, 7.0]}
 
 
+def test_quantiles_end_on_infinities(spark):
+    value = "case when id % 2 = 0 then 5.0 when id % 4 = 1 then double('inf') else {} end"
+    df = spark.range(600_001).selectExpr(value.format("double('inf')") + " a", value.format("double('-inf')") + " b", "double('-inf') c", "id / 1.0 d")
+    found = exact_quantiles(df, {c: F.col(c) for c in "abcd"}, [0.0, 0.1, 0.5, 0.9])
+    inf = float("inf")
+    assert found == {"a": [5, 5, 5, inf], "b": [-inf, -inf, 5, inf], "c": [-inf] * 4, "d": [0, 60_000, 300_000, 540_000]}
+
+
 def test_sampled_silhouette_keeps_rare_labels(spark):
     df = spark.range(11_000).selectExpr("id as _pid", "rand(1) + (id % 2) * 5 as a", "if(id = 4, 'rare', cast(id % 2 as string)) as lab").persist()
     sample = explore.seeded_sample(df, "_pid", "lab", 1_000)
