@@ -62,7 +62,9 @@ def exact_quantiles(df: DataFrame, series: Mapping[str, Column], probs: Sequence
     if not labels:
         return {}
     exprs = {lab: series[lab].cast("double") for lab in labels}
-    base = df.select(*[exprs[lab].alias(f"v{i}") for i, lab in enumerate(labels)])
+    # several passes follow, which read the few numbers instead of the source
+    base = df.select(*[exprs[lab].alias(f"v{i}") for i, lab in enumerate(labels)]).persist()
+    numbers = base
     # infinities are counted here and left out of the search, whose ranges must be finite
     infinite = [F.col(f"v{i}") == F.lit(sign * math.inf) for sign in (-1, 1) for i in range(len(labels))]
     counts = base.agg(*[F.count(f"v{i}").alias(f"n{i}") for i in range(len(labels))],
@@ -89,6 +91,7 @@ def exact_quantiles(df: DataFrame, series: Mapping[str, Column], probs: Sequence
         _select_order_statistics(base, finite, labels, search)
     for i, rank in wanted:
         wanted[i, rank] = search.get((i, rank - lows[i]), -math.inf if rank < lows[i] else math.inf)
+    numbers.unpersist()
 
     out: dict[str, list[float | None]] = {}
     for i, lab in enumerate(labels):

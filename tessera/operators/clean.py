@@ -289,6 +289,27 @@ class CleaningRules:
     coerce: bool = True
 
 
+def _first_decisions(df: DataFrame, rules: CleaningRules) -> tuple[int, list[str], list[str]]:
+    """Rows, columns that become numbers and columns that are mostly missing, from one aggregate.
+
+    Text that is no number goes missing when its column is converted, so both decisions follow from the
+    counts of present values and of numbers.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    text = [c for c in df.columns if isinstance(types[c], T.StringType)]
+    st = df.agg(F.count(F.lit(1)).alias("n"), *[F.count_if(~_missing_value(c, types[c])).alias(f"p{i}") for i, c in enumerate(df.columns)],
+                *[F.count_if(is_number(c)).alias(f"q{i}") for i, c in enumerate(df.columns) if rules.coerce and c in text]).first()
+    n, converted, sparse = int(st["n"]), [], []
+    for i, c in enumerate(df.columns):
+        present = st[f"p{i}"]
+        if rules.coerce and c in text and c not in rules.protect and st[f"q{i}"] > 0.5 * present:
+            converted.append(c)
+            present = st[f"q{i}"]
+        if c not in rules.protect and n and (n - present) / n > rules.missing_threshold:
+            sparse.append(c)
+    return n, converted, sparse
+
+
 def clean_table(df: DataFrame, rules: CleaningRules) -> tuple[DataFrame, dict]:
     """Sentinels -> coercion -> sparse columns -> metadata columns -> imputation -> duplicates.
 
@@ -298,16 +319,10 @@ def clean_table(df: DataFrame, rules: CleaningRules) -> tuple[DataFrame, dict]:
     if rules.impute not in ("median", "iterative"):
         raise ValueError(f"unknown imputation strategy {rules.impute!r}")
     columns_in = len(df.columns)
-    rows_in = df.count()
     step = df.select(*[(null_if_tokens(f.name, rules.sentinels) if isinstance(f.dataType, T.StringType)
                         else col_of(f.name)).alias(f.name) for f in df.schema.fields])
-    converted = []
-    if rules.coerce:
-        converted = [r["column_name"] for r in coerce_decisions(step, rules.protect).collect() if r["converted"]]
-    step = apply_coercion(step, converted)
-    sparse = [r["column_name"] for r in missing_share_decisions(step, rules.missing_threshold, rules.protect).collect()
-              if r["dropped"]]
-    step = step.drop(*sparse)
+    rows_in, converted, sparse = _first_decisions(step, rules)
+    step = apply_coercion(step, converted).drop(*sparse)
     step, pattern_dropped = drop_pattern_columns(step, rules.drop_patterns)
     if rules.impute == "median":
         step, _ = impute_median_mode(step, rules.protect)
