@@ -105,12 +105,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     Words are runs of characters other than ASCII white space, compared unchanged.
 
     Null texts have no words and become empty. Repeats within one document stay. Rows that share an id
-    count as one document. Rows without an id are returned whole. Other columns are ignored.
+    count as one document, but each text is cut by its own windows. Rows without an id are returned whole. Other columns are ignored.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
     # A name of its own gives both joins of the texts the same plan, so that they share one shuffle.
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("body"))
+    body = F.col(text_col).cast("string")
+    docs = docs.select(F.col(id_col).alias("id"), F.xxhash64(body).alias("version"), body.alias("body"))
+    row_key = ["id", "version"]  # positions belong to one text, not to all texts of an id
     id_type = docs.schema["id"].dataType.simpleString()
     known = docs.where("id is not null")
 
@@ -121,16 +123,16 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 new = np.ones(len(row), bool)
                 new[1:] = (owned[1:] != owned[:-1]) | (row[1:] != row[:-1])
                 offsets = np.searchsorted(row[new], np.arange(chunk.num_rows + 1)).astype(np.int32)
-                yield pa.record_batch({"id": chunk.column("id"), "same": chunk.column("same"),
+                yield pa.record_batch({"id": chunk.column("id"), "version": chunk.column("version"), "same": chunk.column("same"),
                                        "owned": pa.ListArray.from_arrays(pa.array(offsets), pa.array(owned[new]))})
 
-    texts = known.withColumn("same", F.md5("body")).mapInArrow(owned_hashes, f"id {id_type}, same string, owned array<bigint>").checkpoint()
+    texts = known.withColumn("same", F.md5("body")).mapInArrow(owned_hashes, f"id {id_type}, version long, same string, owned array<bigint>").checkpoint()
     # Whole copies add nothing to what repeats: the first of them stands for all.
     firsts = texts.groupBy("same").agg(F.min("id").alias("first"))
-    marks = texts.join(firsts, "same", "left").select("id", "owned", (F.col("id") > F.col("first")).alias("copy"))
-    owned = marks.where("not coalesce(copy, false)").select("id", F.explode("owned").alias("owned"))
+    marks = texts.join(firsts, "same", "left").select(*row_key, "owned", (F.col("id") > F.col("first")).alias("copy"))
+    owned = marks.where("not coalesce(copy, false)").select(*row_key, F.explode("owned").alias("owned"))
     repeated = owned.groupBy("owned").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("owned")
-    open_ = owned.join(repeated, "owned").groupBy("id").agg(F.collect_set("owned").alias("owned"))
+    open_ = owned.join(repeated, "owned").groupBy(*row_key).agg(F.collect_set("owned").alias("owned"))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,19 +142,20 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 pairs = np.repeat(np.arange(chunk.num_rows), wanted.value_lengths().to_numpy()).astype(np.uint64), wanted.flatten().to_numpy()
                 key = lambda r, h: mix(h.view(np.uint64) + r.astype(np.uint64) * factors(1, seed=5)[0])
                 hit = np.isin(key(row, owned), key(*pairs))
-                yield pa.record_batch({"id": chunk.column("id").take(pa.array(row[hit])), "start": start[hit].astype(np.int32), "window": hashes[hit]})
+                own = chunk.select(row_key).take(pa.array(row[hit]))
+                yield pa.record_batch({"id": own.column("id"), "version": own.column("version"), "start": start[hit].astype(np.int32), "window": hashes[hit]})
 
-    found = known.join(open_, "id").mapInArrow(windows, f"id {id_type}, start int, window long")
+    found = known.join(open_, row_key).mapInArrow(windows, f"id {id_type}, version long, start int, window long")
     first_seen = found.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    starts = found.join(first_seen, "window").where("id > first").groupBy("id").agg(F.collect_list("start").alias("starts"))
+    starts = found.join(first_seen, "window").where("id > first").groupBy(*row_key).agg(F.collect_list("start").alias("starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch, "body"):
                 yield pa.record_batch({"id": chunk.column("id"), "text_md5": chunk.column("text_md5")} | _cut(chunk, window))
 
-    marked = known.join(marks.select("id", "copy").join(starts, "id", "left").dropDuplicates(["id"]), "id")
-    unknown = docs.where("id is null").select("id", "body", F.lit(None).cast("boolean").alias("copy"), F.lit(None).cast("array<int>").alias("starts"))
+    marked = known.join(marks.select(*row_key, "copy").join(starts, row_key, "left").dropDuplicates(row_key), row_key)
+    unknown = docs.where("id is null").select(*row_key, "body", F.lit(None).cast("boolean").alias("copy"), F.lit(None).cast("array<int>").alias("starts"))
     return marked.unionByName(unknown).withColumn("text_md5", F.md5("body")).mapInArrow(
         cut, f"id {id_type}, text_md5 string, n_words long, n_removed long, text string, removed array<struct<start: bigint, stop: bigint>>",
     ).withColumnRenamed("id", id_col)
