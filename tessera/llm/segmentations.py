@@ -10,6 +10,7 @@ directly, and goes on with the best one, as A* does with perturbed scores.
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,10 +19,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from tessera.llm.text_arrays import as_strings, factors, mix, runs, text_bytes, text_chunks, words
+from tessera.llm.text_arrays import as_strings, factors, mix, text_bytes, text_chunks, words
 
-#: Longer words are cut, so that products of probabilities stay within a double.
-CELL = 40
+#: Draws of a single word before many are made at once.
+FEW_DRAWS = 8
+
+#: Words whose lattices a task keeps for later texts.
+KNOWN_WORDS = 200_000
 
 #: Other segmentations of a word that together are rarer than this aren't looked for.
 LEAST_REST = 1e-6
@@ -70,7 +74,7 @@ class Lattices:
         self.longest = max(map(len, numbers))
 
     def of(self, cells: list[str]) -> tuple[np.ndarray, ...]:
-        """The lattices of many words: the first node of each, then per edge its node plus cumulative share, end, piece and node.
+        """The lattices of many words: the first node of each, then per edge its node plus cumulative share, end, piece and log share.
 
         A character that is no piece has the edge ``-1 - code``. All words are walked at once, a character at a time.
         """
@@ -92,29 +96,62 @@ class Lattices:
         single = weight[:, 0] == 0
         piece[single, 0], weight[single, 0] = -1 - code[single], self.rare
 
-        mass = np.ones(int(first[-1]) + self.longest)
+        # Log of the summed probability of all segmentations from each node to the word's end, the last nodes first.
+        mass = np.zeros(int(first[-1]) + self.longest)
         after = np.lib.stride_tricks.sliding_window_view(mass, self.longest)
         order = np.argsort(left, kind="stable")
-        bounds = np.searchsorted(left[order], np.arange(1, CELL + 2))
+        bounds = np.searchsorted(left[order], np.arange(1, int(left.max(initial=0)) + 2))
+        share = np.zeros_like(weight)
         for a, b in zip(bounds[:-1], bounds[1:]):
             own = order[a:b]
-            weight[own] = np.cumsum(weight[own] * after[node[own] + 1], axis=1) * (weight[own] > 0)
-            mass[node[own]] = weight[own].max(axis=1, initial=0)
+            possible = weight[own] > 0
+            ahead = np.where(possible, after[node[own] + 1], -np.inf)
+            most = ahead.max(axis=1)
+            terms = weight[own] * np.exp(ahead - most[:, None])
+            total = terms.sum(axis=1)
+            share[own], mass[node[own]] = terms / total[:, None], most + np.log(total)
         row, n = np.nonzero(weight)
-        return first, node[row] + weight[row, n] / mass[node[row]], node[row] + n + 1, piece[row, n].astype(np.int64), node[row]
+        reach = np.minimum(np.cumsum(share, axis=1), 1.0)
+        reach[np.arange(len(reach)), self.longest - 1 - (weight[:, ::-1] > 0).argmax(axis=1)] = 1.0
+        return (first, node[row] + reach[row, n], node[row] + n + 1, piece[row, n].astype(np.int64),
+                np.log(np.maximum(share[row, n], 1e-300)))
+
+
+class KnownWords:
+    """The lattices of all words that a task has met, built once each."""
+
+    def __init__(self, lattices: Lattices):
+        self.lattices = lattices
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.lattice = np.zeros(1, np.int64), np.zeros(0), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+
+    def number(self, words: list[str]) -> np.ndarray:
+        """Where the lattice of each word stands."""
+        if len(self.numbers) > KNOWN_WORDS:
+            self._forget()
+        new = [w for w in words if w not in self.numbers]
+        if new:
+            self.numbers |= zip(new, range(len(self.numbers), len(self.numbers) + len(new)))
+            (first, *held), (more_first, reach, end, piece, log_share) = self.lattice, self.lattices.of(new)
+            nodes = first[-1]
+            more = reach + nodes, end + nodes, piece, log_share
+            self.lattice = np.append(first[:-1], more_first + nodes), *(np.concatenate(x) for x in zip(held, more))
+        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
 
 
 def _draw(lattice: tuple[np.ndarray, ...], cell: np.ndarray, *seeds: np.ndarray | int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A segmentation of each cell: its log share, its hash, and the pieces with the cells they belong to."""
-    first, reach, end, piece, node_of = lattice
+    first, reach, end, piece, shares = lattice
     node, stop = first[cell], first[cell + 1] - 1
     seed = np.broadcast_to(_seed(*seeds), len(cell))
     log_share, key = np.zeros(len(cell)), np.zeros(len(cell), np.uint64)
     active, owners, pieces, step = np.arange(len(cell)), [], [], 0
     while len(active):
         edge = np.searchsorted(reach, node[active] + _uniform(seed[active] + np.uint64(step)))
-        before = np.where((edge > 0) & (node_of[edge - 1] == node[active]), reach[edge - 1], node[active])
-        log_share[active] += np.log(np.maximum(reach[edge] - before, 1e-300))
+        log_share[active] += shares[edge]
         key[active] = mix(key[active] + piece[edge].astype(np.uint64) + np.uint64(1))
         owners.append(active)
         pieces.append(piece[edge])
@@ -132,13 +169,33 @@ def _log_rest(taken: np.ndarray) -> np.ndarray:
     return np.where(rest < LEAST_REST, -np.inf, np.log(np.maximum(rest, LEAST_REST)))
 
 
-def _search(k: int, key: int, log_shares: np.ndarray, keys: np.ndarray, redraw) -> tuple[list[np.ndarray], list[float], float]:
+def _draw_other(lattice: tuple[np.ndarray, ...], cell: int, excluded: set[int], seed: int) -> tuple[float, int, list[int]] | None:
+    """One word's segmentation that isn't excluded: log share, hash and pieces; none if a few draws all are."""
+    first, reach, end, piece, shares = lattice
+    pick, stop = random.Random(seed), first[cell + 1] - 1
+    for _ in range(FEW_DRAWS):
+        node, log_share, key, pieces = first[cell], 0.0, 0, []
+        while node != stop:
+            edge = reach.searchsorted(node + pick.random(), side="right")
+            pieces.append(int(piece[edge]))
+            log_share += shares[edge]
+            key = (key + pieces[-1] + 1) % 2 ** 64
+            key = (key ^ key >> 30) * 0xBF58476D1CE4E5B9 % 2 ** 64  # as mix() does with arrays
+            key = (key ^ key >> 27) * 0x94D049BB133111EB % 2 ** 64
+            key ^= key >> 31
+            node = end[edge]
+        if key not in excluded:
+            return log_share, key, pieces
+    return None
+
+
+def _search(k: int, value: float, noise: np.ndarray, log_shares: np.ndarray, keys: np.ndarray, redraw) -> tuple[list[np.ndarray], list[float], float]:
     """Which draw each cell takes in each of up to ``k`` segmentations, their log-probabilities, and the next perturbed value.
 
-    Row ``j`` of ``log_shares`` and ``keys`` is the ``j``-th independent draw of all cells.
+    Row ``j`` of ``log_shares`` and ``keys`` is the ``j``-th independent draw of all cells, ``value`` the first
+    perturbed value, and ``noise`` holds exponential numbers for every split.
     """
     n = log_shares.shape[1]
-    value = float(-np.log(-np.log(_uniform(key, 0, 0)))[0])
     source, fixed, excluded = np.zeros(n, int), 0, []
     emitted, scores, open_ = [], [], []
     for j in range(k):
@@ -152,8 +209,7 @@ def _search(k: int, key: int, log_shares: np.ndarray, keys: np.ndarray, redraw)
             taken = [*excluded, (keys[source[fixed], fixed], own[fixed])] if n else []
             if n:
                 rest[fixed] = before[fixed] + _log_rest(sum(math.exp(x) for _, x in taken))
-            noise = -np.log(_uniform(key, j + 1, np.arange(n)))
-            perturbed = value - np.log1p(noise * np.exp(np.minimum(value - rest, 700)))
+            perturbed = value - np.log1p(noise[j] * np.exp(np.minimum(value - rest, 700)))
         perturbed[:fixed] = -np.inf
         perturbed[rest == -np.inf] = -np.inf
         open_.append((perturbed, source, fixed, taken))
@@ -165,7 +221,7 @@ def _search(k: int, key: int, log_shares: np.ndarray, keys: np.ndarray, redraw)
         at = int(perturbed.argmax())
         perturbed[at] = -np.inf
         excluded = parent_taken if at == parent_fixed else [(keys[parent[at], at], log_shares[parent[at], at])]
-        redraw(j + 1, at, {x for x, _ in excluded})
+        redraw(j + 1, at, {int(x) for x, _ in excluded})
         source, fixed = np.where(np.arange(n) < at, parent, j + 1), at
     return emitted, scores, value
 
@@ -184,7 +240,7 @@ def sample_segmentations(docs: DataFrame, vocabulary: str, k: int = 3, smoothing
     """
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattices = Lattices(vocabulary, smoothing)
-        byte_ids = np.array(lattices.bytes)
+        known, byte_ids = KnownWords(lattices), np.array(lattices.bytes)
         for batch in batches:
             for chunk in text_chunks(batch, chunk_bytes=1 << 19):
                 data, offsets = text_bytes(chunk.column("text"))
@@ -192,35 +248,36 @@ def sample_segmentations(docs: DataFrame, vocabulary: str, k: int = 3, smoothing
                 lead = data[:starts[0]] if len(starts) else data
                 parts = pc.ascii_trim_whitespace(as_strings(data, np.append(0, starts) if len(lead) else starts)).dictionary_encode()
                 codes = parts.indices.to_numpy(zero_copy_only=False)[1 if len(lead) else 0:]
-                # Long words are several cells.
-                distinct = ["▁" + w for w in parts.dictionary.to_pylist()]
-                cut = [[w[i:i + CELL] for i in range(0, len(w), CELL)] for w in distinct]
-                n_cells = np.array([len(x) for x in cut], np.int64)
-                cell = runs((np.cumsum(n_cells) - n_cells)[codes], n_cells[codes]) if len(codes) else np.zeros(0, np.int64)
-                begins = np.append(0, np.cumsum(n_cells[codes]))[first]
-                lattice = lattices.of([c for x in cut for c in x])
+                cell, begins = known.number(["▁" + w for w in parts.dictionary.to_pylist()])[codes], first
+                lattice = known.lattice
                 row = np.repeat(np.arange(chunk.num_rows), np.diff(begins))
                 row_keys = chunk.column("key").to_numpy()
                 place = np.arange(len(cell)) - begins[row]
                 drawn = [_draw(lattice, cell, row_keys[row], place, j) for j in range(k)]
                 shares, keys = np.stack([d[0] for d in drawn]), np.stack([d[1] for d in drawn])
                 spans = [np.searchsorted(d[2], np.arange(len(cell) + 1)) for d in drawn]
+                noise = -np.log(np.stack([_uniform(row_keys[row], j + 1, place) for j in range(k)]))
+                values = -np.log(-np.log(_uniform(row_keys, 0, 0)))
                 out = {"id": [], "sample": [], "ids": [], "log_probability": [], "log_inclusion": []}
                 for i, (a, b) in enumerate(zip(begins[:-1], begins[1:])):
                     changed = {}
 
                     def redraw(j: int, at: int, excluded: set) -> None:
+                        other = _draw_other(lattice, cell[a + at], excluded, (int(row_keys[i]) << 64) + (at << 8) + j)
+                        if other:
+                            shares[j, a + at], keys[j, a + at], changed[j, at] = other
+                            return
                         attempt, tries = 0, 16
                         while True:
                             share, key, owner, piece = _draw(lattice, np.full(tries, cell[a + at]), int(row_keys[i]), at, j, np.arange(tries) + attempt + k)
-                            other = np.flatnonzero(~np.isin(key, list(excluded)))
+                            other = np.flatnonzero(~np.isin(key, np.array(list(excluded), np.uint64)))
                             if len(other):
                                 shares[j, a + at], keys[j, a + at] = share[other[0]], key[other[0]]
                                 changed[j, at] = piece[owner == other[0]]
                                 return
                             attempt, tries = attempt + tries, min(2 * tries, 1 << 16)
 
-                    emitted, scores, missed = _search(k, int(row_keys[i]), shares[:, a:b], keys[:, a:b], redraw)
+                    emitted, scores, missed = _search(k, float(values[i]), noise[:, a:b], shares[:, a:b], keys[:, a:b], redraw)
                     for number, (source, score) in enumerate(zip(emitted, scores)):
                         edges = [0, *(np.flatnonzero(np.diff(source)) + 1).tolist(), len(source)]
                         found = []
