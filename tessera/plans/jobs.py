@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.text import MISSING_TOKENS, RECIPE_SENTINELS, facility_key, null_if_tokens, to_number
-from tessera.operators import assemble, clean, drift, evaluate, explore, features, models, penalised, profile, validate
+from tessera.operators import assemble, boosting, clean, drift, evaluate, explore, features, models, penalised, profile, validate
 from tessera.operators import score as scoring
 from tessera.plans import recipes as R
 from tessera.session import zone_path
@@ -496,6 +496,15 @@ def fit_gbm(spark: SparkSession, folder: str) -> DataFrame:
     return _fit_tree(spark, folder, R.GENE_MODELS[1])
 
 
+def fit_leafwise_gbm(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and test predictions of 100 boosted trees that grow leaf by leaf, with up to 31 leaves each."""
+    m = features.train_test_split(_gene(spark, folder), "measurement_id", 0.8, 42).persist()
+    cols = list(R.GENE_PREDICTORS)
+    model = boosting.fit_leafwise(m.where(F.col("split") == "train"), cols, R.GENE_TARGET, max_depth=6)
+    scored = model.predict(m.select("measurement_id", "split", *cols, F.col(R.GENE_TARGET).alias("y_true")), "y_pred")
+    return scored.select("split", F.col("measurement_id").alias("row_key"), "y_true", "y_pred")
+
+
 def feature_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
     m = _gene(spark, folder).persist()
     cols = list(R.GENE_PREDICTORS)
