@@ -197,10 +197,11 @@ def missingness_correlations(spark: SparkSession, folder: str) -> DataFrame:
         lambda s: profile.missingness_correlations(_t(spark, folder, s), s), list(R.HOSPITAL_SOURCES)))
 
 
-def profile_raw_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Column profiles of the six raw sources; all other reports are written to the reports zone.
+def profile_raw_sources(spark: SparkSession, folder: str, sources: Sequence[str] = R.HOSPITAL_SOURCES) -> DataFrame:
+    """Column profiles of the raw sources; all other reports are written to the reports zone.
 
-    Text pairs enter the correlation report only when both columns have few categories.
+    Text columns that mostly hold numbers get numeric summaries and histograms. Text pairs enter the
+    correlation report only when both columns have few categories.
     """
     def one(s):
         df = _t(spark, folder, s)
@@ -210,15 +211,16 @@ def profile_raw_sources(spark: SparkSession, folder: str) -> DataFrame:
         txt = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
         base = zone_path(spark, "reports", "profile", s)
         profile.profile_categorical(df, txt).write.mode("overwrite").parquet(base + "/categorical")
+        measures = [row["column_name"] for row in clean.coerce_decisions(df).where("converted").collect()]
+        if measures:
+            numbers = df.select(*[to_number(c).alias(c) for c in measures])
+            profile.profile_numeric(numbers, measures).write.mode("overwrite").parquet(base + "/numeric")
+            profile.profile_histogram(numbers, measures).write.mode("overwrite").parquet(base + "/histogram")
         if len(low) >= 2:
             profile.profile_correlations(df, [], low).write.mode("overwrite").parquet(base + "/correlations")
         return cols.select(F.lit(s).alias("source"), "*")
 
-    parts = _each_source(one, list(R.HOSPITAL_SOURCES))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, _each_source(one, list(sources)))
 
 
 # ------------------------------------------------------------------ cleaning
@@ -822,10 +824,14 @@ def _lagged_features(spark, folder) -> R.FeatureResult:
 def train_recipe_models(spark: SparkSession, folder: str, run_id: str = "train") -> DataFrame:
     """Predictions of the clinical and gene recipes' models on their train and test rows; metrics are recorded."""
     clin = _clinical_features(spark, folder)
-    _, p1, e1 = R.train_and_evaluate("clinical", run_id, clin, R.CLINICAL_MODELS)
+    f1, p1, e1 = R.train_and_evaluate("clinical", run_id, clin, R.CLINICAL_MODELS)
     gene = _gene_features(spark, folder)
-    _, p2, e2 = R.train_and_evaluate("gene", run_id, gene, R.GENE_MODELS)
-    e1.unionByName(e2).write.mode("append").parquet(zone_path(spark, "reports", "evaluation"))
+    f2, p2, e2 = R.train_and_evaluate("gene", run_id, gene, R.GENE_MODELS)
+    rows = e1.unionByName(e2).persist()
+    rows.write.mode("append").parquet(zone_path(spark, "reports", "evaluation"))
+    champions = {(row["recipe"], row["model_name"]) for row in rows.where("champion").collect()}
+    for recipe, fitted, features_of in (("clinical", f1, clin), ("gene", f2, gene)):
+        _save_models(spark, recipe, fitted, features_of, {name for r, name in champions if r == recipe})
     return p1.unionByName(p2)
 
 
@@ -837,40 +843,62 @@ def _gene_features(spark, folder) -> R.FeatureResult:
     return R.build_features(matrix, R.GENE_FEATURES)
 
 
-def _recipe_run(spark, recipe, run_id, fr, specs, fail=False):
-    fitted, preds, evaluation = R.train_and_evaluate(recipe, run_id, fr, specs)
-    evaluation = evaluation.persist()
-    evaluation.write.mode("append").parquet(zone_path(spark, "reports", "evaluation"))
+def _save_models(spark, recipe: str, fitted: dict, fr: R.FeatureResult, champions: set[str]) -> None:
+    """Registers every trained model; the run's champion goes to production."""
+    power, shift = (fr.boxcox.lam, fr.boxcox.shift) if fr.boxcox else (None, 0.0)
+    for name, model in fitted.items():
+        scoring.register_model(spark, zone_path(spark, "registry"), recipe, name, model, "Production" if name in champions else "Staging", power, shift)
+
+
+def _explore(spark, recipe: str, fr: R.FeatureResult) -> None:
+    """Variance explained, the k-means sweep and the profile of its best clusters, from the training rows."""
     train = fr.matrix.where(F.col("split") == "train")
-    explore.pca_variance(explore.scaled_matrix(train, fr.predictors), fr.predictors) \
-        .write.mode("overwrite").parquet(zone_path(spark, "reports", recipe, "pca"))
+    scaled = explore.scaled_matrix(train, fr.predictors).persist()
+    report = lambda df, name: df.write.mode("overwrite").parquet(zone_path(spark, "reports", recipe, name))
+    report(explore.pca_variance(scaled, fr.predictors), "pca")
+    sweep, info = explore.kmeans_sweep(scaled, fr.predictors, key=fr.key)
+    report(sweep, "kmeans")
+    if info["best_k"]:
+        labelled = explore.assign_clusters(scaled.select(*fr.predictors, fr.target), fr.predictors, info["centers"][info["best_k"]])
+        report(explore.cluster_profile(labelled, "_c", fr.target), "clusters")
+    scaled.unpersist()
+
+
+def _recipe_run(spark, recipe, run_id, fr, specs, fail=False, drift_rows: DataFrame | None = None):
+    """Explore, train, save and evaluate; evaluation rows hold the test error's interval and whether the data drifted."""
+    _explore(spark, recipe, fr)
+    fitted, preds, evaluation = R.train_and_evaluate(recipe, run_id, fr, specs)
+    drifted = drift_rows.agg(F.max("dataset_drift")).first()[0] if drift_rows is not None else None
+    interval = evaluate.bootstrap_rmse_ci(preds).select(*evaluate.MODEL_KEYS, F.col("lower").alias("rmse_lower"), F.col("upper").alias("rmse_upper"))
+    evaluation = evaluation.join(interval, evaluate.MODEL_KEYS, "left").withColumn("dataset_drift", F.lit(drifted).cast("boolean")).persist()
+    evaluation.write.mode("append").parquet(zone_path(spark, "reports", recipe, "evaluation"))
+    _save_models(spark, recipe, fitted, fr, {row["model_name"] for row in evaluation.where("champion").collect()})
     if fail:
         evaluate.raise_on_failed_runs(evaluation)
     return evaluation
 
 
 def run_clinical_recipe(spark: SparkSession, folder: str, run_id: str = "clinical", fail: bool = False) -> DataFrame:
-    """Ingest, validate, clean, assemble, features, benchmark, six models, gate and drift.
+    """Ingest, validate, profile, clean, assemble, features, benchmark, drift, exploration, six models and gate.
 
     With ``fail``, broken validation rules stop the run before training, and failed models after it.
     """
     landing.ingest_landing(_t(spark, folder, "landing_files"), zone_path(spark, "raw", "landing"),
                            zone_path(spark, "lineage", "ingest"), run_id)
     validate_raw_sources(spark, folder, fail)
+    profile_raw_sources(spark, folder, ["readmissions", "survey_answers"])
     fr = _clinical_features(spark, folder)
     snapshots.create_benchmark(fr.matrix, zone_path(spark, "benchmark", "clinical"), run_id)
-    out = _recipe_run(spark, "clinical", run_id, fr, R.CLINICAL_MODELS, fail)
-    drift_report_run(spark, folder)
-    return out
+    return _recipe_run(spark, "clinical", run_id, fr, R.CLINICAL_MODELS, fail, drift_report_run(spark, folder))
 
 
 def run_lagged_recipe(spark: SparkSession, folder: str, run_id: str = "lagged", fail: bool = False) -> DataFrame:
-    """2024 predictors against the 2025 target: three models, exploration, drift and evaluation."""
+    """2024 predictors against the 2025 target: ingest, validate, features, drift, exploration, three models and gate."""
+    landing.ingest_landing(_t(spark, folder, "landing_files"), zone_path(spark, "raw", "landing"),
+                           zone_path(spark, "lineage", "ingest"), run_id)
     validate_raw_sources(spark, folder, fail)
     fr = _lagged_features(spark, folder)
-    out = _recipe_run(spark, "lagged", run_id, fr, R.LAGGED_MODELS, fail)
-    drift_report_run(spark, folder)
-    return out
+    return _recipe_run(spark, "lagged", run_id, fr, R.LAGGED_MODELS, fail, drift_report_run(spark, folder))
 
 
 def run_gene_recipe(spark: SparkSession, folder: str, run_id: str = "gene") -> DataFrame:
@@ -880,6 +908,8 @@ def run_gene_recipe(spark: SparkSession, folder: str, run_id: str = "gene") -> D
                               {"gene_expression": validate.SourceRules(("gene_id", R.GENE_TARGET),
                                                                        {R.GENE_TARGET: (0.0, None)}, 1)}) \
         .write.mode("overwrite").parquet(zone_path(spark, "reports", "gene", "validation"))
+    for name, report in profile.profile_source(gene, "gene_expression").items():
+        report.write.mode("overwrite").parquet(zone_path(spark, "reports", "profile", "gene_expression", name))
     fr = _gene_features(spark, folder)
     return _recipe_run(spark, "gene", run_id, fr, R.GENE_MODELS)
 

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import duck
+from tessera.operators import score as scoring
 from tessera.plans import jobs
+from tessera.session import zone_path
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +54,16 @@ def test_streamed_scores_equal_batch_scores(spark, folder):
     assert stream.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     assert batch.select(*cols).exceptAll(stream.select(*cols)).count() == 0
     assert batch.groupBy(*keys).count().where(F.col("count") > 1).count() == 0
+
+
+def test_gene_recipe_leaves_models_and_reports(spark, folder):
+    rows = jobs.run_gene_recipe(spark, folder, "tested").collect()
+    assert {r.model_name for r in rows} == {"ridge_baseline", "lightgbm_gbm"} and sum(r.champion for r in rows) == 1
+    assert all(r.rmse_lower < r.test_rmse < r.rmse_upper for r in rows)
+    saved = {m.model_name: m.stage for m in scoring.latest_versions(spark, zone_path(spark, "registry"), "gene")}
+    assert saved == {r.model_name: "Production" if r.champion else "Staging" for r in rows}
+    reports = lambda *parts: spark.read.parquet(zone_path(spark, "reports", *parts))
+    assert [r.k for r in reports("gene", "kmeans").orderBy("k").collect()] == list(range(2, 11))
+    best = reports("gene", "kmeans").where("best").first().k
+    assert reports("gene", "clusters").count() == best and reports("gene", "pca").count() > 1
+    assert reports("profile", "gene_expression", "numeric").where("column_name = 'expression_level'").count() == 1
