@@ -44,10 +44,11 @@ class Machine(NamedTuple):
     intercept: float
 
 
-def _run_codes(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _run_codes(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length of runs: the bucket of the run from each byte on, and whether it counts.
 
-    Digits and ASCII punctuation count as space; runs start in a word or at the space before it.
+    Digits and ASCII punctuation count as space; runs start in a word or at the space before it. Runs that
+    would go on in the next row don't count.
     """
     folded = LOWER[data].astype(np.uint32)
     blank = SPACE[data] | ((data < 0x80) & ~((folded >= 97) & (folded <= 122)))
@@ -58,6 +59,9 @@ def _run_codes(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             code = code * np.uint32(0x01000193) ^ folded[j:len(data) - length + 1 + j]
         code = (code * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKETS.bit_length() + 1)
         counts = ~blank[:len(code)] if length == 1 else ~(blank[:len(code)] & blank[1:len(code) + 1])
+        for short in range(1, length):
+            crossing = offsets[1:] - short
+            counts[crossing[(crossing >= 0) & (crossing < len(counts))]] = False
         yield code, counts
 
 
@@ -71,7 +75,7 @@ def _profiles(column: pa.Array) -> np.ndarray:
     """Shares of the buckets in each row, one block of buckets for each length of runs."""
     data, offsets = text_bytes(column)
     found = np.zeros((len(column), len(RUNS), BUCKETS))
-    for kind, (code, counts) in enumerate(_run_codes(data)):
+    for kind, (code, counts) in enumerate(_run_codes(data, offsets)):
         for row, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
             own = code[a:b][counts[a:b]]
             found[row, kind] = np.bincount(own, minlength=BUCKETS) / max(1, len(own))
@@ -149,7 +153,7 @@ def identify_language(docs: DataFrame, families: dict[str, list[str]], machines:
             for chunk in text_chunks(batch):
                 data, offsets = text_bytes(chunk.column("text"))
                 margins = np.array([m.intercept for m in machines]).reshape(-1, 1) + np.zeros((1, chunk.num_rows))
-                for kind, (code, counts) in enumerate(_run_codes(data)):
+                for kind, (code, counts) in enumerate(_run_codes(data, offsets)):
                     n = np.maximum(1, _per_row(counts, offsets))
                     for i, m in enumerate(machines):
                         margins[i] += _per_row(np.where(counts, m.weights[kind][code], 0), offsets) / n
