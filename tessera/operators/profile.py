@@ -231,10 +231,10 @@ def profile_correlations(df: DataFrame, numeric: Sequence[str], text: Sequence[s
         pearson = joint.groupBy("column_a", "column_b").agg(
             F.sum("w").alias("n"), F.sum(F.col("w") * F.col("x")).alias("sx"), F.sum(F.col("w") * F.col("y")).alias("sy"),
             F.sum(F.col("w") * F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("w") * F.col("y") * F.col("y")).alias("syy"),
-            F.sum(F.col("w") * F.col("x") * F.col("y")).alias("sxy"))
-        parts.append(pearson.select("column_a", "column_b", F.lit("pearson").alias("method"),
-                                    _pearson_from_sums(F.col("n"), F.col("sx"), F.col("sy"), F.col("sxx"),
-                                                       F.col("syy"), F.col("sxy")).alias("value")))
+            F.sum(F.col("w") * F.col("x") * F.col("y")).alias("sxy"),
+            ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varies"))  # rounding can't hide a constant side
+        value = _pearson_from_sums(F.col("n"), F.col("sx"), F.col("sy"), F.col("sxx"), F.col("syy"), F.col("sxy"))
+        parts.append(pearson.select("column_a", "column_b", F.lit("pearson").alias("method"), F.when(F.col("varies"), value).alias("value")))
         # average ranks of each side within the pair's rows
         margins = joint.select("column_a", "column_b", F.lit("x").alias("side"), F.col("x").alias("v"), "w").unionByName(
             joint.select("column_a", "column_b", F.lit("y").alias("side"), F.col("y").alias("v"), "w"))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators.profile import profile_correlations
 from tessera.functions.stats import exact_quantiles
 from tessera.operators import drift, explore, features, models
 
@@ -228,3 +229,9 @@ def test_failed_runs_raise(spark):
         raise_on_failed_runs(rows("registered", "error"))
     with pytest.raises(EvaluationError, match="no model registered"):
         raise_on_failed_runs(rows("rejected"))
+
+
+def test_a_constant_column_correlates_with_nothing(spark):
+    df = spark.range(1_000).selectExpr("id / 7.0 a", "0.1d same")
+    found = {(r.method, r.column_a, r.column_b): r.value for r in profile_correlations(df, ["a", "same"], []).collect()}
+    assert found[("pearson", "a", "same")] is None
