@@ -498,11 +498,11 @@ def fit_gbm(spark: SparkSession, folder: str) -> DataFrame:
     return _fit_tree(spark, folder, R.GENE_MODELS[1])
 
 
-def fit_leafwise_gbm(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and test predictions of 100 boosted trees that grow leaf by leaf, with up to 31 leaves each."""
+def fit_leafwise_gbm(spark: SparkSession, folder: str, trees: int = 30, learning_rate: float = 0.15) -> DataFrame:
+    """Train and test predictions of boosted trees that grow leaf by leaf, with up to 31 leaves each."""
     m = features.train_test_split(_gene(spark, folder), "measurement_id", 0.8, 42).persist()
     cols = list(R.GENE_PREDICTORS)
-    model = boosting.fit_leafwise(m.where(F.col("split") == "train"), cols, R.GENE_TARGET, max_depth=6)
+    model = boosting.fit_leafwise(m.where(F.col("split") == "train"), cols, R.GENE_TARGET, trees, learning_rate, max_depth=6)
     scored = model.predict(m.select("measurement_id", "split", *cols, F.col(R.GENE_TARGET).alias("y_true")), "y_pred")
     return scored.select("split", F.col("measurement_id").alias("row_key"), "y_true", "y_pred")
 
