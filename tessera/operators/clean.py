@@ -24,6 +24,7 @@ from tessera.functions.text import (
     null_if_tokens,
     to_number,
 )
+from tessera.operators.assemble import first_per_key
 from tessera.operators.profile import value_counts
 
 UNKNOWN_TEXT = "unknown"
@@ -257,22 +258,12 @@ def impute_iterative(df: DataFrame, columns: Sequence[str] | None = None, max_ro
 
 
 def deduplicate(df: DataFrame, subset: Sequence[str] | None = None, order_by: str | None = None) -> DataFrame:
-    """One row per equal row, or per ``subset`` value keeping the least ``order_by``.
-
-    NULL equals NULL. With a subset, the first row is chosen by an aggregate of the
-    smallest ``(order_by, row)`` struct, which Spark pre-aggregates on each partition,
-    so a key that holds a large share of the rows never lands whole in one task.
-    """
+    """One row per equal row, or per ``subset`` value the row with the least ``order_by``; NULL equals NULL."""
     if not subset:
         return df.distinct()
     if order_by is None:
         raise ValueError("deduplicate on a subset needs order_by: rows carry no order of their own")
-    rest = [c for c in df.columns if c not in subset and c != order_by]
-    picked = df.groupBy(*[col_of(c) for c in subset]).agg(
-        F.min(F.struct(col_of(order_by).alias("_o"), *[col_of(c).alias(f"_r{i}") for i, c in enumerate(rest)])).alias("_first"))
-    mapping = {c: F.col(f"_first._r{i}") for i, c in enumerate(rest)}
-    mapping[order_by] = F.col("_first._o")
-    return picked.select(*[(col_of(c) if c in subset else mapping[c]).alias(c) for c in df.columns])
+    return first_per_key(df, subset, order_by)
 
 
 @dataclass

@@ -12,13 +12,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.stats import exact_median
 from tessera.functions.text import col_of, is_number
 from tessera.operators.profile import value_counts
+from tessera.session import checkpoint_dir
 
 NAN_CATEGORY = "nan"
 
@@ -34,48 +35,48 @@ def frequency_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                           F.when(F.col("value").isNull(), F.lit(0)).otherwise(F.col("n")).cast("bigint").alias("code"))
 
 
-def apply_frequency(df: DataFrame, codes: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Replace each column by its code with one join per column against its code table."""
+def _coded(df: DataFrame, codes: DataFrame, cols: Sequence[str], missing: str | None, unseen: int | None) -> DataFrame:
+    """Replace each column by its code with one join per column; NULL is looked up as ``missing``."""
     out = df
     for c in cols:
-        table = codes.where(F.col("column_name") == c).select(F.col("value").alias("_fv"), F.col("code").alias("_fc"))
-        out = out.join(table, out[c].cast("string") == table["_fv"], "left")
-        out = out.select(*[F.coalesce(F.col("_fc"), F.lit(0)).cast("bigint").alias(x) if x == c else col_of(x)
+        table = codes.where(F.col("column_name") == c).select(F.col("value").alias("_value"), F.col("code").alias("_code"))
+        out = out.join(table, F.coalesce(col_of(c).cast("string"), F.lit(missing)) == F.col("_value"), "left")
+        out = out.select(*[F.coalesce(F.col("_code"), F.lit(unseen)).cast("bigint").alias(x) if x == c else col_of(x)
                            for x in df.columns])
     return out
 
 
+def apply_frequency(df: DataFrame, codes: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Replace each column by its row counts; NULL and unseen values get 0."""
+    return _coded(df, codes, cols, None, 0)
+
+
 def label_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``(column_name, value, code)``: 0-based rank of the text in code-point order; NULL is ``nan``."""
-    from pyspark.ml.feature import StringIndexer
+    """``(column_name, value, code)``: 0-based rank of the text in code-point order; NULL is ``nan``.
 
-    spark = df.sparkSession
-    text = df.select(*[F.coalesce(col_of(c).cast("string"), F.lit(NAN_CATEGORY)).alias(f"_l{i}") for i, c in enumerate(cols)])
-    model = StringIndexer(inputCols=[f"_l{i}" for i in range(len(cols))],
-                          outputCols=[f"_o{i}" for i in range(len(cols))],
-                          stringOrderType="alphabetAsc").fit(text)
-    rows = []
-    for c, labels in zip(cols, model.labelsArray):
-        # code-point order (the indexer sorts by UTF-16 units, which differs only outside the BMP)
-        for code, value in enumerate(sorted(labels)):
-            rows.append((c, value, code))
-    return spark.createDataFrame(rows, "column_name string, value string, code int")
+    Distinct values are sorted over range partitions. A value's rank is its place in its partition plus
+    the sizes of the partitions before, so only one count per partition is ever brought together.
+    """
+    checkpoint_dir(df.sparkSession)
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.coalesce(col_of(c).cast("string"), F.lit(NAN_CATEGORY)).alias("value")) for c in cols]
+    values = df.select(F.explode(F.array(*pairs)).alias("e")).select("e.*").distinct()
+    # The id holds the partition's number above its lowest 33 bits and the row's place in these.
+    placed = (values.repartitionByRange("column_name", "value").sortWithinPartitions("column_name", "value")
+              .withColumn("_id", F.monotonically_increasing_id())
+              .select("column_name", "value", F.shiftright("_id", 33).alias("_part"), F.col("_id").bitwiseAND(F.lit(2 ** 33 - 1)).alias("_place"))
+              .checkpoint())
+    counts = placed.groupBy("_part", "column_name").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
+    earlier = Window.partitionBy("column_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(
+        "_part", "column_name", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_start"))
+    # One row per partition and column.
+    return placed.join(F.broadcast(starts), ["_part", "column_name"]).select(
+        "column_name", "value", (F.col("_start") + F.col("_place")).cast("int").alias("code"))
 
 
 def apply_label(df: DataFrame, codes: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Map each column to its label code; unseen values map to NULL."""
-    rows = codes.where(F.col("column_name").isin(list(cols))).collect()
-    maps = {}
-    for r in rows:
-        maps.setdefault(r["column_name"], []).extend([F.lit(r["value"]), F.lit(r["code"])])
-    out = []
-    for c in df.columns:
-        if c in maps:
-            m = F.create_map(*maps[c])
-            out.append(m[F.coalesce(col_of(c).cast("string"), F.lit(NAN_CATEGORY))].cast("bigint").alias(c))
-        else:
-            out.append(col_of(c))
-    return df.select(*out)
+    return _coded(df, codes, [c for c in df.columns if c in cols], NAN_CATEGORY, None)
 
 
 def encode_columns(df: DataFrame, encoding: Mapping[str, str]) -> DataFrame:

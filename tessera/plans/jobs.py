@@ -286,8 +286,7 @@ def clean_sources(spark: SparkSession, folder: str, run_id: str = "clean") -> Da
         df = _t(spark, folder, s)
         out, rep = clean.clean_table(df, _hospital_clean_rules())
         path = zone_path(spark, "interim", s)
-        files.write_run_partition(out, path, run_id)
-        rows_out = files.read_runs(spark, path, out.schema).where(F.col("run_id") == run_id).count()
+        rows_out = files.write_run_partition(out, path, run_id)
         return s, rep["rows_in"], rows_out, rep["columns_in"], rep["columns_out"], rep["dropped_columns"]
 
     rows = _each_source(one, list(R.HOSPITAL_SOURCES))
@@ -304,9 +303,8 @@ def clean_survey_answers(spark: SparkSession, folder: str, run_id: str = "clean"
                                 drop_patterns=R.LAGGED_DROP_PATTERNS)
     out, rep = clean.clean_table(df, rules)
     path = zone_path(spark, "interim", "survey_answers_lagged")
-    files.write_run_partition(out, path, run_id)
+    n_out = files.write_run_partition(out, path, run_id)
     back = files.read_runs(spark, path, out.schema).where(F.col("run_id") == run_id).drop("run_id")
-    n_out = back.count()
     snapshots.record_lineage(_frame(spark, [("survey_answers", rep["rows_in"], n_out, rep["columns_in"], rep["columns_out"],
                                              rep["dropped_columns"])],
                                     "source string, rows_in bigint, rows_out bigint, columns_in int, columns_out int, "

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,15 +47,18 @@ def csv_text_scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_run_partition(df: DataFrame, path: str, run_id: str | None = None, run_column: str = RUN_COLUMN,
-                        fmt: str = "parquet") -> None:
-    """Write rows under their run id; a rerun replaces only the runs it writes.
+                        fmt: str = "parquet") -> int:
+    """Write rows under their run id; a rerun replaces only the runs it writes. Returns the rows written.
 
     With ``run_id`` every row is stamped with it; otherwise ``run_column`` must exist.
-    Dynamic partition overwrite leaves other runs' partitions untouched.
+    Dynamic partition overwrite leaves other runs' partitions untouched. Rows are counted
+    while they are written, so nothing is read again.
     """
     out = df.withColumn(run_column, F.lit(run_id)) if run_id is not None else df
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    written = Observation()
+    (out.observe(written, F.count(F.lit(1)).alias("n_rows")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(run_column).format(fmt).save(path))
+    return written.get["n_rows"]
 
 
 def read_runs(spark: SparkSession, path: str, schema: T.StructType, run_column: str = RUN_COLUMN) -> DataFrame:
