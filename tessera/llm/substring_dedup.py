@@ -20,6 +20,10 @@ from tessera.llm.text_arrays import factors, mix, runs, text_bytes, text_chunks,
 from tessera.session import checkpoint_dir
 
 
+#: Windows that meet their counts by broadcast; any other one holds less than this part of all rows.
+COMMON_WINDOWS = 1000
+
+
 def _ahead(x: np.ndarray, n: int, fill: int = 0) -> np.ndarray:
     return np.append(x[n:], np.full(min(n, len(x)), fill, x.dtype))
 
@@ -143,11 +147,19 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 key = lambda r, h: mix(h.view(np.uint64) + r.astype(np.uint64) * factors(1, seed=5)[0])
                 hit = np.isin(key(row, owned), key(*pairs))
                 own = chunk.select(row_key).take(pa.array(row[hit]))
-                yield pa.record_batch({"id": own.column("id"), "version": own.column("version"), "start": start[hit].astype(np.int32), "window": hashes[hit]})
-
-    found = known.join(open_, row_key).mapInArrow(windows, f"id {id_type}, version long, start int, window long")
-    first_seen = found.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    starts = found.join(first_seen, "window").where("id > first").groupBy(*row_key).agg(F.collect_list("start").alias("starts"))
+                yield pa.record_batch({"id": own.column("id"), "version": own.column("version"), "start": start[hit].astype(np.int32),
+                                       "window": hashes[hit], "part": owned[hit].astype(np.int32)})
+
+    found = known.join(open_, row_key).mapInArrow(windows, f"id {id_type}, version long, start int, window long, part int")
+    # Equal windows also own equal hashes, which tells windows apart whose 64-bit hashes collide.
+    window_key = ["window", "part"]
+    first_seen = found.groupBy(*window_key).agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n")).where("first < last")
+    common = first_seen.orderBy(F.desc("n")).limit(COMMON_WINDOWS).select(*window_key, F.col("first").alias("common_first"))
+    # Rows of common windows have their answer already; any other key keeps them from one task in the next join.
+    met = found.join(F.broadcast(common), window_key, "left").withColumn(
+        "window", F.when(F.col("common_first").isNull(), F.col("window")).otherwise(F.xxhash64("id", "start")))
+    starts = (met.join(first_seen.select(*window_key, "first"), window_key, "left").where("id > coalesce(common_first, first)")
+              .groupBy(*row_key).agg(F.collect_list("start").alias("starts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
