@@ -23,6 +23,9 @@ from tessera.session import checkpoint_dir
 
 NAN_CATEGORY = "nan"
 
+# Most label codes that are written into a plan instead of being joined.
+MAX_MAPPED_VALUES = 2_000
+
 
 # --------------------------------------------------------------------- encoders
 
@@ -75,8 +78,19 @@ def label_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def apply_label(df: DataFrame, codes: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Map each column to its label code; unseen values map to NULL."""
-    return _coded(df, codes, [c for c in df.columns if c in cols], NAN_CATEGORY, None)
+    """Map each column to its label code; unseen values map to NULL.
+
+    Up to ``MAX_MAPPED_VALUES`` codes become part of the plan, more are joined.
+    """
+    cols = [c for c in df.columns if c in cols]
+    rows = codes.where(F.col("column_name").isin(cols)).limit(MAX_MAPPED_VALUES + 1).collect()
+    if len(rows) > MAX_MAPPED_VALUES:
+        return _coded(df, codes, cols, NAN_CATEGORY, None)
+    maps = {}
+    for r in rows:
+        maps.setdefault(r["column_name"], []).extend([F.lit(r["value"]), F.lit(r["code"])])
+    return df.select(*[F.create_map(*maps[c])[F.coalesce(col_of(c).cast("string"), F.lit(NAN_CATEGORY))].cast("bigint").alias(c)
+                       if c in maps else col_of(c) for c in df.columns])
 
 
 def encode_columns(df: DataFrame, encoding: Mapping[str, str]) -> DataFrame:
