@@ -220,6 +220,13 @@ def test_silhouettes_of_many_blocks_equal_one_block(spark, monkeypatch):
     assert parts == pytest.approx(whole)
 
 
+def test_silhouettes_copy_points_few_times():
+    for n in (10, 40_000, 400_000, 4_000_000):
+        rows, columns = explore.block_grid(n, n)
+        assert rows + columns <= 100
+        assert max(n / rows, n / columns) <= 150_000  # what one group holds stays bounded
+
+
 def test_failed_runs_raise(spark):
     from tessera.operators.evaluate import EvaluationError, raise_on_failed_runs
     rows = lambda *status: spark.createDataFrame([("r", "1", f"m{i}", s) for i, s in enumerate(status)],
