@@ -57,6 +57,22 @@ def test_kmeans_does_not_depend_on_partitioning(blobs):
     assert one[1] == pytest.approx(many[1], rel=1e-12)
 
 
+def test_kmeans_needs_few_passes_and_ends_at_the_same_optimum(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    pts = rng.uniform(size=(3_000, 2))  # without clusters, centres take long to rest
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(pts)], "pid long, a double, b double").repartition(3, "pid").persist()
+    spark.sparkContext.setJobGroup("whole", "k-means")
+    whole, inertia = explore.kmeans_many(df, ["a", "b"], [(8, 1)], "pid")[8, 1]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("whole")) < 40
+    spark.sparkContext.setJobGroup("parts", "k-means")
+    monkeypatch.setattr(explore, "LOOSE_VALUES", 1_500)  # a quarter of the points is loose
+    parts, same = explore.kmeans_many(df, ["a", "b"], [(8, 1)], "pid")[8, 1]
+    np.testing.assert_allclose(parts, whole, atol=1e-9)
+    assert same == pytest.approx(inertia, rel=1e-12)
+    own = ((pts[:, None, :] - whole[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    np.testing.assert_allclose(whole, [pts[own == c].mean(axis=0) for c in range(8)], atol=1e-9)
+
+
 def _brute_silhouette(x, lab):
     d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
     out = []
