@@ -61,3 +61,11 @@ def test_each_row_is_good_or_set_aside(spark, tmp_path):
     assert (good.count(), bad.count()) == (1, 0)
     with pytest.raises(ValidationError, match="score"):
         raise_on_failures(validate_sources({"s": df}, {"s": rules}))
+
+
+def test_good_rows_are_written_unchanged(spark, tmp_path):
+    df = spark.createDataFrame([(1, "x"), (2, None), (3, "y")], "line_no int, name string")
+    split_by_rules(df, SourceRules(required=("name",)), str(tmp_path / "s"))
+    good, bad = (spark.read.parquet(str(tmp_path / "s" / folder)) for folder in ("passed=true", "passed=false"))
+    assert good.columns == df.columns and sorted(map(tuple, good.collect())) == [(1, "x"), (3, "y")]
+    assert bad.columns == [*df.columns, "failed_rules"] and [r.line_no for r in bad.collect()] == [2]
