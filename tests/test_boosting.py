@@ -49,3 +49,15 @@ def test_missing_values_and_constant_targets(spark):
     found = fit_leafwise(df, ["a"], "y", 1, 1.0, 2).predict(df).collect()
     assert all(r.prediction == pytest.approx(r.y) for r in found)
     assert {r.prediction for r in fit_leafwise(df, ["a"], "same", 2).predict(df).collect()} == {4.0}
+
+
+def test_passes_take_few_tasks(spark):
+    df = spark.range(4_000).selectExpr("double(id % 17) a", "double(id % 5) y").repartition(40).persist()
+    df.count()
+    spark.sparkContext.setJobGroup("few-tasks", "boosting over a table of many partitions")
+    fit_leafwise(df, ["a"], "y", 3, 0.3, 4)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("few-tasks") for s in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert len(tasks) > 6 and sum(n >= 40 for n in tasks) <= 4  # start, bins and the division itself, but no pass
