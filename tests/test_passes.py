@@ -1,6 +1,6 @@
 """Fits that pass over their rows many times start few tasks in each pass, however many partitions the table has."""
 
-from tessera.operators import explore
+from tessera.operators import explore, models
 
 PARTITIONS = 40
 
@@ -21,3 +21,9 @@ def stages_over_all_partitions(spark, group, fit):
 def test_kmeans_sweep(spark):
     wide, every = stages_over_all_partitions(spark, "kmeans", lambda df: explore.kmeans_sweep(df, ["a", "b"], 3, 2, key="id"))
     assert wide <= 5 < every
+
+
+def test_boosted_trees(spark):
+    spec = models.ModelSpec("trees", "gbm", {"n_estimators": 4, "max_depth": 2})
+    wide, every = stages_over_all_partitions(spark, "trees", lambda df: models.fit_model(spec, df, ["a", "b"], "y"))
+    assert wide <= 3 < every
