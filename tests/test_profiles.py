@@ -1,5 +1,7 @@
 """Profiles read their source once and count every row."""
 
+from collections import Counter
+
 from tessera.operators import profile
 
 
@@ -16,3 +18,14 @@ def test_missing_columns_are_found_once_per_row(spark):
     assert [(r["column_a"], r["column_b"], r["n_both"]) for r in found] == [("b", "c", 5)]
     assert abs(found[0]["correlation"]) < 1e-12
     assert looked_at.value == 20
+
+
+def test_pairs_of_values_are_counted_without_copying_rows(spark):
+    rows = [("x", None, 1), ("x", "p", 1), ("y", "p", None), (None, None, 2), ("x", "p", 1), ("x", "q", 3)]
+    df = spark.createDataFrame(rows, "a string, b string, `c.d` int").repartition(2)
+    pairs = [("a", "b"), ("a", "c.d")]
+    counts = profile.pair_counts(df, pairs)
+    assert "Generate" not in counts._jdf.queryExecution().toString()
+    expected = Counter((a, b, row[i], str(row[j])) for row in rows for (a, b), (i, j) in zip(pairs, [(0, 1), (0, 2)])
+                       if row[i] is not None and row[j] is not None)
+    assert {tuple(r)[:4]: r["n"] for r in counts.collect()} == expected
